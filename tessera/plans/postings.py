@@ -908,3 +908,84 @@ f AS (SELECT job_work_from_home, job_schedule_type, (job_flags & 1) <> 0 AS heal
 g AS (SELECT job_work_from_home, job_schedule_type, health_insurance, urgent, count(*) AS postings FROM f GROUP BY ALL)
 SELECT CAST(row_number() OVER (ORDER BY job_work_from_home NULLS FIRST, job_schedule_type NULLS FIRST,
        health_insurance NULLS FIRST, urgent NULLS FIRST) AS INTEGER) AS junk_key, * FROM g"""
+
+
+COMPANY_ATTRIBUTES = ("industry", "hq_country", "size_band")
+
+
+def company_attributes_long(spark: SparkSession, root: str) -> DataFrame:
+    """Company descriptive columns as one row per (company, attribute) with a value."""
+    return agg.unpivot_non_null(Tables(spark, root).companies, ["company_id"], list(COMPANY_ATTRIBUTES), "attribute", "value")
+
+
+COMPANY_ATTRIBUTES_LONG_SQL = """SELECT company_id, attribute, value FROM (
+  UNPIVOT (SELECT company_id, industry, hq_country, size_band FROM companies)
+  ON industry, hq_country, size_band INTO NAME attribute VALUE value)"""
+
+
+POSTINGS_STAR_FLATTEN_SQL = f"""WITH {CURRENT_CTE},
+n AS (SELECT j.job_id, list_sort(list(DISTINCT lower(trim(k.skills)))) AS skill_names
+      FROM (SELECT DISTINCT job_id, skill_id FROM job_skills) j JOIN skills k USING (skill_id) GROUP BY j.job_id)
+SELECT c.job_id, c.job_title_short, c.salary_year_avg, c.job_posted_date, c.company_id, m.name AS company_name,
+       p.name AS parent_company_name, m.industry, coalesce(n.skill_names, []) AS skill_names
+FROM cur c LEFT JOIN companies m ON m.company_id = c.company_id LEFT JOIN companies p ON p.company_id = m.parent_company_id
+LEFT JOIN n ON n.job_id = c.job_id"""
+
+
+COMPANY_POSTINGS_NESTED_SQL = f"""WITH {CURRENT_CTE}
+SELECT m.company_id, {{'name': m.name, 'industry': m.industry, 'hq_country': m.hq_country}} AS company,
+  list({{'job_id': c.job_id, 'job_title_short': c.job_title_short, 'salary_year_avg': c.salary_year_avg, 'job_posted_date': c.job_posted_date}}
+       ORDER BY c.job_posted_date NULLS FIRST, c.job_id) AS postings,
+  count(*) FILTER (WHERE c.job_work_from_home) AS n_remote
+FROM cur c JOIN companies m ON m.company_id = c.company_id GROUP BY m.company_id, m.name, m.industry, m.hq_country"""
+
+
+JOB_DETAILS_EXTRACT_SQL = f"""WITH {CURRENT_CTE},
+d AS (SELECT job_id, CASE WHEN json_valid(job_details) THEN job_details END AS j FROM cur)
+SELECT job_id, json_extract_string(j, '$.seniority') AS seniority, json_extract_string(j, '$.remote_policy') AS remote_policy,
+  TRY_CAST(json_extract_string(j, '$.requirements.years') AS INTEGER) AS required_years,
+  json_extract_string(j, '$.requirements.degree') AS degree,
+  CAST(CASE WHEN json_type(j, '$.benefits') = 'ARRAY' THEN json_array_length(j, '$.benefits') END AS INTEGER) AS benefit_count,
+  CASE WHEN json_type(j) = 'OBJECT' THEN json_exists(j, '$.requirements') END AS has_requirements
+FROM d"""
+
+
+LOCATION_NORMALISED_COUNTS_SQL = f"""WITH {CURRENT_CTE},
+s AS (SELECT job_location, regexp_replace(trim(regexp_replace(job_location, '\\s+', ' ', 'g')), ' ?, ?', ', ', 'g') AS x
+      FROM cur WHERE job_location IS NOT NULL),
+t AS (SELECT job_location, array_to_string(list_transform(string_split(lower(x), ' '), lambda w: upper(w[1]) || w[2:]), ' ') AS location FROM s)
+SELECT location, count(*) AS postings, count(DISTINCT job_location) AS distinct_raw_forms FROM t GROUP BY location"""
+
+
+MONTHLY_SALARY_CHANGE_SQL = f"""WITH {CURRENT_CTE},
+m AS (SELECT job_title_short, CAST(date_trunc('month', job_posted_date) AS DATE) AS month,
+        CAST(CAST((CAST(sum(salary_year_avg) * 100 AS HUGEINT) * 2 + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS avg_salary
+      FROM cur WHERE salary_year_avg IS NOT NULL AND job_posted_date IS NOT NULL GROUP BY ALL),
+l AS (SELECT *, lag(avg_salary) OVER (PARTITION BY job_title_short ORDER BY month) AS prev_avg FROM m)
+SELECT job_title_short, month, avg_salary, prev_avg, CAST(avg_salary - prev_avg AS DECIMAL(12,2)) AS change,
+  CAST(round(100 * CAST(avg_salary - prev_avg AS DOUBLE) / CAST(prev_avg AS DOUBLE), 2) AS DECIMAL(10,2)) AS pct_change
+FROM l"""
+
+
+BENEFITS_EXPLODE_COUNTS_SQL = f"""WITH {CURRENT_CTE},
+b AS (SELECT DISTINCT job_id, job_work_from_home, unnest(json_extract_string(job_details, '$.benefits[*]')) AS benefit
+      FROM cur WHERE json_valid(job_details) AND json_type(job_details, '$.benefits') = 'ARRAY')
+SELECT benefit, count(*) AS postings, count(*) FILTER (WHERE job_work_from_home) AS remote_postings FROM b GROUP BY benefit"""
+
+
+SKILLS_BRIDGE_FROM_NESTED_SQL = f"""WITH {CURRENT_CTE},
+i AS (SELECT job_id, lower(trim(s.skill_name)) AS name, s.proficiency_level AS lvl FROM (SELECT job_id, unnest(required_skills) AS s FROM cur)),
+k AS (SELECT skill_id, lower(trim(skills)) AS name FROM skills),
+g AS (SELECT i.job_id, k.skill_id, max(list_position(['beginner', 'intermediate', 'advanced', 'expert'], lower(i.lvl))) AS p
+      FROM i JOIN k USING (name) GROUP BY ALL)
+SELECT job_id, skill_id, ['beginner', 'intermediate', 'advanced', 'expert'][p] AS proficiency FROM g"""
+
+
+CANARY_SALARY_COMPARE_SQL = f"""WITH {CURRENT_CTE},
+c AS (SELECT salary_year_avg AS o,
+        CASE WHEN salary_year_avg > 500000 THEN 500000 WHEN salary_year_avg < 20000 THEN NULL ELSE salary_year_avg END AS n
+      FROM cur WHERE job_id % 100 < 10)
+SELECT count(*) AS canary_rows, avg(CAST(o AS DOUBLE)) AS old_mean, avg(CAST(n AS DOUBLE)) AS new_mean,
+  CAST(coalesce(max(abs(o - n)), 0) AS DECIMAL(10,2)) AS max_abs_diff,
+  count(*) FILTER (WHERE o IS NOT NULL AND n IS NULL) AS nulls_added, count(*) FILTER (WHERE o IS NULL AND n IS NOT NULL) AS nulls_removed
+FROM c"""

@@ -119,3 +119,14 @@ def reidentification_risk(spark: SparkSession, root: str, k: int = 5) -> DataFra
 
 REIDENTIFICATION_RISK_SQL = """SELECT department_name, region, CAST(year(hire_date) AS INTEGER) AS hire_year, count(*) AS holders
 FROM employees GROUP BY ALL HAVING count(*) < 5"""
+
+
+STAFF_PII_MASK_SQL = """SELECT employee_id,
+  array_to_string(list_transform(string_split(name, ' '), lambda w: left(w, 1) || repeat('x', greatest(length(w) - 1, 0))), ' ') AS name_masked,
+  CASE WHEN email IS NOT NULL THEN
+    CASE WHEN strpos(email, '@') > 0
+         THEN left(email, 1) || repeat('*', greatest(strpos(email, '@') - 2, 0)) || substr(email, strpos(email, '@'))
+         ELSE left(email, 1) || repeat('*', greatest(length(email) - 1, 0)) END END AS email_masked,
+  CASE WHEN phone IS NOT NULL THEN array_to_string(list_transform(string_split(phone, ''), lambda ch, i:
+    CASE WHEN regexp_full_match(ch, '[0-9]') AND length(regexp_replace(substr(phone, i + 1), '[^0-9]', '', 'g')) >= 4 THEN '#' ELSE ch END), '') END AS phone_masked
+FROM employees"""
