@@ -70,6 +70,16 @@ def merged_estimate(sketch_col: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch_col, True)).cast("double")
 
 
+def exact_mean(col: str | Column) -> Column:
+    """Mean of a decimal column as a double: exact decimal sum divided by the count (NULL when empty).
+
+    Summing in decimal keeps the result independent of row order and
+    partitioning, unlike a running double sum.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+
+
 def weighted_average(sum_col: str, weight_col: str) -> Column:
     """Re-aggregated mean from stored numerators and denominators (never an average of averages)."""
     return F.try_divide(F.sum(sum_col).cast("double"), F.sum(weight_col).cast("double"))

@@ -27,10 +27,10 @@ def daily_range_average(df: DataFrame, by: Sequence[str], day: str, col: str, da
     sees raw rows, so a group with a third of all rows costs one row per day.
     """
     daily = df.where(F.col(col).isNotNull() & F.col(day).isNotNull()).groupBy(*by, day).agg(
-        F.sum(F.col(col).cast("double")).alias("_s"), F.count(col).alias("_c")
+        F.sum(F.col(col)).alias("_s"), F.count(col).alias("_c")
     )
     w = Window.partitionBy(*by).orderBy(F.unix_date(F.col(day))).rangeBetween(-days, 0)
-    rolled = daily.select(*by, day, (F.sum("_s").over(w) / F.sum("_c").over(w)).alias(name))
+    rolled = daily.select(*by, day, (F.sum("_s").over(w).cast("double") / F.sum("_c").over(w)).alias(name))
     return df.join(rolled, [*by, day], "left")
 
 

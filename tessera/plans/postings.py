@@ -115,12 +115,12 @@ def salary_summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """One row: count, mean, highest and lowest salary of current postings."""
     s = F.col("salary_year_avg")
     return _current(spark, root).agg(
-        F.count(s).alias("n"), F.avg(s.cast("double")).alias("avg_salary"), F.max(s).alias("max_salary"), F.min(s).alias("min_salary")
+        F.count(s).alias("n"), agg.exact_mean(s).alias("avg_salary"), F.max(s).alias("max_salary"), F.min(s).alias("min_salary")
     )
 
 
 SALARY_SUMMARY_STATS_SQL = f"""WITH {CURRENT_CTE}
-SELECT count(salary_year_avg) AS n, avg(CAST(salary_year_avg AS DOUBLE)) AS avg_salary,
+SELECT count(salary_year_avg) AS n, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS avg_salary,
        max(salary_year_avg) AS max_salary, min(salary_year_avg) AS min_salary FROM cur"""
 
 
@@ -345,7 +345,7 @@ def salary_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Counts and mean salary by (location, title), location subtotals and a grand total."""
     out = agg.grouping_sets(
         _current(spark, root), [["job_location", "job_title_short"], ["job_location"], []],
-        [F.count(F.lit(1)).alias("postings"), F.avg(F.col("salary_year_avg").cast("double")).alias("avg_salary")],
+        [F.count(F.lit(1)).alias("postings"), agg.exact_mean("salary_year_avg").alias("avg_salary")],
         "level",
     )
     return out.select("job_location", "job_title_short", F.col("level").cast("int"), "postings", "avg_salary")
@@ -353,7 +353,7 @@ def salary_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 SALARY_ROLLUP_SQL = f"""WITH {CURRENT_CTE}
 SELECT job_location, job_title_short, CAST(grouping(job_location, job_title_short) AS INTEGER) AS level,
-       count(*) AS postings, avg(CAST(salary_year_avg AS DOUBLE)) AS avg_salary
+       count(*) AS postings, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS avg_salary
 FROM cur GROUP BY GROUPING SETS ((job_location, job_title_short), (job_location), ())"""
 
 
@@ -391,7 +391,7 @@ def salary_band_counts(
     """Postings and mean salary per (title, salary band)."""
     cur = _current(spark, root).withColumn("band", band(F.col("salary_year_avg"), edges, labels, low_label, null_label))
     return cur.groupBy("job_title_short", "band").agg(
-        F.count(F.lit(1)).alias("postings"), F.avg(F.col("salary_year_avg").cast("double")).alias("avg_salary")
+        F.count(F.lit(1)).alias("postings"), agg.exact_mean("salary_year_avg").alias("avg_salary")
     )
 
 
@@ -399,7 +399,7 @@ SALARY_BAND_COUNTS_SQL = f"""WITH {CURRENT_CTE}
 SELECT job_title_short,
   CASE WHEN salary_year_avg IS NULL THEN 'Unknown' WHEN salary_year_avg >= 150000 THEN 'High'
        WHEN salary_year_avg >= 100000 THEN 'Mid' ELSE 'Low' END AS band,
-  count(*) AS postings, avg(CAST(salary_year_avg AS DOUBLE)) AS avg_salary
+  count(*) AS postings, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS avg_salary
 FROM cur GROUP BY ALL"""
 
 
@@ -426,13 +426,13 @@ def salary_above_title_average(spark: SparkSession, root: str) -> DataFrame:
     window, so no task has to hold a whole title.
     """
     cur = _current(spark, root)
-    means = cur.groupBy("job_title_short").agg(F.avg(F.col("salary_year_avg").cast("double")).alias("title_avg"))
+    means = cur.groupBy("job_title_short").agg(agg.exact_mean("salary_year_avg").alias("title_avg"))
     out = cur.join(means, "job_title_short").where(F.col("salary_year_avg").cast("double") > F.col("title_avg"))
     return out.select("job_id", "job_title_short", "salary_year_avg", "title_avg")
 
 
 SALARY_ABOVE_TITLE_AVERAGE_SQL = f"""WITH {CURRENT_CTE},
-m AS (SELECT job_title_short, avg(CAST(salary_year_avg AS DOUBLE)) AS title_avg FROM cur GROUP BY 1)
+m AS (SELECT job_title_short, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS title_avg FROM cur GROUP BY 1)
 SELECT c.job_id, c.job_title_short, c.salary_year_avg, m.title_avg
 FROM cur c JOIN m USING (job_title_short) WHERE CAST(c.salary_year_avg AS DOUBLE) > m.title_avg"""
 
@@ -496,8 +496,8 @@ def salary_rolling_7d(spark: SparkSession, root: str, days: int = 7) -> DataFram
 
 SALARY_ROLLING_7D_SQL = f"""WITH {CURRENT_CTE},
 c AS (SELECT * FROM cur WHERE salary_year_avg IS NOT NULL AND job_posted_date IS NOT NULL),
-d AS (SELECT job_posted_date AS d, sum(CAST(salary_year_avg AS DOUBLE)) AS s, count(*) AS n FROM c GROUP BY 1),
-r AS (SELECT d, sum(s) OVER w / sum(n) OVER w AS rolling_avg FROM d
+d AS (SELECT job_posted_date AS d, sum(salary_year_avg) AS s, count(*) AS n FROM c GROUP BY 1),
+r AS (SELECT d, CAST(sum(s) OVER w AS DOUBLE) / sum(n) OVER w AS rolling_avg FROM d
       WINDOW w AS (ORDER BY d RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND CURRENT ROW))
 SELECT c.job_id, c.job_title_short, c.job_posted_date, c.salary_year_avg, r.rolling_avg
 FROM c JOIN r ON r.d = c.job_posted_date"""
@@ -589,7 +589,7 @@ def posting_metrics() -> dict:
     return {
         "postings": F.count(F.lit(1)),
         "salaried": F.count(s),
-        "avg_salary": F.avg(s.cast("double")),
+        "avg_salary": agg.exact_mean(s),
         "remote_share": F.avg(F.when(F.col("job_work_from_home"), 1.0).otherwise(0.0)),
     }
 
@@ -605,7 +605,7 @@ def semantic_posting_metrics(spark: SparkSession, root: str, dims: Sequence[str]
 
 SEMANTIC_POSTING_METRICS_SQL = f"""WITH {CURRENT_CTE}
 SELECT job_title_short, job_schedule_type, CAST(date_trunc('month', job_posted_date) AS DATE) AS posting_month,
-  count(*) AS postings, count(salary_year_avg) AS salaried, avg(CAST(salary_year_avg AS DOUBLE)) AS avg_salary,
+  count(*) AS postings, count(salary_year_avg) AS salaried, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS avg_salary,
   avg(CASE WHEN job_work_from_home THEN 1.0 ELSE 0.0 END) AS remote_share
 FROM cur GROUP BY ALL"""
 
@@ -630,7 +630,7 @@ def salary_quartile_buckets(spark: SparkSession, root: str, n: int = 4) -> DataF
     bucketed = numbered.join(F.broadcast(total), how="inner").withColumn("bucket", ntile_of(F.col("_rn"), F.col("_total"), n))
     return bucketed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("postings"), F.min("salary_year_avg").alias("min_salary"),
-        F.max("salary_year_avg").alias("max_salary"), F.avg(F.col("salary_year_avg").cast("double")).alias("avg_salary"),
+        F.max("salary_year_avg").alias("max_salary"), agg.exact_mean("salary_year_avg").alias("avg_salary"),
     )
 
 
@@ -638,7 +638,7 @@ SALARY_QUARTILE_BUCKETS_SQL = f"""WITH {CURRENT_CTE},
 b AS (SELECT salary_year_avg, CAST(ntile(4) OVER (ORDER BY salary_year_avg, job_id) AS INTEGER) AS bucket
       FROM cur WHERE salary_year_avg IS NOT NULL)
 SELECT bucket, count(*) AS postings, min(salary_year_avg) AS min_salary, max(salary_year_avg) AS max_salary,
-       avg(CAST(salary_year_avg AS DOUBLE)) AS avg_salary FROM b GROUP BY bucket"""
+       CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS avg_salary FROM b GROUP BY bucket"""
 
 
 def flag_mask_filter(spark: SparkSession, root: str, mask: int = 5) -> DataFrame:
@@ -718,7 +718,7 @@ def skill_demand_by_type(spark: SparkSession, root: str, n: int = 5) -> DataFram
     sk = t.skills.select("skill_id", skill_key(F.col("skills")).alias("skill"), F.coalesce("type", F.lit("unknown")).alias("type"))
     sal = _current(spark, root).select("job_id", "salary_year_avg")
     per = pairs.join(sk, "skill_id").join(sal, "job_id", "left").groupBy("type", "skill_id", "skill").agg(
-        F.count(F.lit(1)).alias("postings"), F.avg(F.col("salary_year_avg").cast("double")).alias("avg_salary")
+        F.count(F.lit(1)).alias("postings"), agg.exact_mean("salary_year_avg").alias("avg_salary")
     )
     ranked = top_n_per_group(per, ["type"], [F.col("postings").desc()], n, "rank", "rank")
     return ranked.select("type", "skill_id", "skill", "postings", "avg_salary", F.col("rank").cast("int"))
@@ -727,7 +727,7 @@ def skill_demand_by_type(spark: SparkSession, root: str, n: int = 5) -> DataFram
 SKILL_DEMAND_BY_TYPE_SQL = f"""WITH {CURRENT_CTE},
 p AS (SELECT DISTINCT job_id, skill_id FROM job_skills WHERE job_id IN (SELECT job_id FROM job_postings)),
 s AS (SELECT skill_id, lower(trim(skills)) AS skill, coalesce(type, 'unknown') AS type FROM skills),
-g AS (SELECT s.type, s.skill_id, s.skill, count(*) AS postings, avg(CAST(c.salary_year_avg AS DOUBLE)) AS avg_salary
+g AS (SELECT s.type, s.skill_id, s.skill, count(*) AS postings, CAST(sum(c.salary_year_avg) AS DOUBLE) / nullif(count(c.salary_year_avg), 0) AS avg_salary
       FROM p JOIN s USING (skill_id) LEFT JOIN cur c USING (job_id) GROUP BY ALL),
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY type ORDER BY postings DESC) AS INTEGER) AS rank FROM g)
 SELECT * FROM r WHERE rank <= 5"""
@@ -819,7 +819,7 @@ def company_group_rollup(spark: SparkSession, root: str) -> DataFrame:
     cur = _current(spark, root).where(F.col("company_id").isNotNull()).join(tops, "company_id")
     return cur.groupBy("top_company_id").agg(
         F.count_distinct("company_id").alias("companies"), F.count(F.lit(1)).alias("postings"),
-        F.avg(F.col("salary_year_avg").cast("double")).alias("avg_salary"),
+        agg.exact_mean("salary_year_avg").alias("avg_salary"),
     )
 
 
@@ -837,7 +837,7 @@ walk(company_id, cur, seen, done) AS (
 ),
 tops AS (SELECT company_id, cur AS top_company_id FROM walk WHERE done)
 SELECT t.top_company_id, count(DISTINCT c.company_id) AS companies, count(*) AS postings,
-       avg(CAST(c.salary_year_avg AS DOUBLE)) AS avg_salary
+       CAST(sum(c.salary_year_avg) AS DOUBLE) / nullif(count(c.salary_year_avg), 0) AS avg_salary
 FROM cur c JOIN tops t USING (company_id) GROUP BY t.top_company_id"""
 
 
@@ -868,7 +868,7 @@ def canary_salary_compare(spark: SparkSession, root: str, pct: int = 10) -> Data
     old, new = F.col("salary_year_avg"), F.col("clean_salary")
     out = cur.agg(
         F.count(F.lit(1)).alias("canary_rows"),
-        F.avg(old.cast("double")).alias("old_mean"), F.avg(new.cast("double")).alias("new_mean"),
+        agg.exact_mean(old).alias("old_mean"), agg.exact_mean(new).alias("new_mean"),
         F.coalesce(F.max(F.abs(old - new)), F.lit(0)).cast("decimal(10,2)").alias("max_abs_diff"),
         F.count_if(old.isNotNull() & new.isNull()).alias("nulls_added"),
         F.count_if(old.isNull() & new.isNotNull()).alias("nulls_removed"),
@@ -985,7 +985,7 @@ CANARY_SALARY_COMPARE_SQL = f"""WITH {CURRENT_CTE},
 c AS (SELECT salary_year_avg AS o,
         CASE WHEN salary_year_avg > 500000 THEN 500000 WHEN salary_year_avg < 20000 THEN NULL ELSE salary_year_avg END AS n
       FROM cur WHERE job_id % 100 < 10)
-SELECT count(*) AS canary_rows, avg(CAST(o AS DOUBLE)) AS old_mean, avg(CAST(n AS DOUBLE)) AS new_mean,
+SELECT count(*) AS canary_rows, CAST(sum(o) AS DOUBLE) / nullif(count(o), 0) AS old_mean, CAST(sum(n) AS DOUBLE) / nullif(count(n), 0) AS new_mean,
   CAST(coalesce(max(abs(o - n)), 0) AS DECIMAL(10,2)) AS max_abs_diff,
   count(*) FILTER (WHERE o IS NOT NULL AND n IS NULL) AS nulls_added, count(*) FILTER (WHERE o IS NULL AND n IS NOT NULL) AS nulls_removed
 FROM c"""
