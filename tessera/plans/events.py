@@ -29,11 +29,16 @@ def _events(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).candidate_events
 
 
-def candidate_reach_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct candidates (HyperLogLog++) and exact distinct events per type and day."""
+def candidate_reach_approx(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Approximate distinct candidates and exact distinct events per event type and day.
+
+    The estimate is a DataSketches HLL: it keeps exact coupon lists while a
+    group is small and about 1% relative error (lg_k = 14) once large, with a
+    fixed-size, mergeable state per group.
+    """
     e = _events(spark, root)
     return e.groupBy("event_type", F.to_date("event_timestamp").alias("day")).agg(
-        agg.approx_distinct("candidate_id", rsd).cast("double").alias("candidates_est"),
+        F.hll_sketch_estimate(agg.sketch("candidate_id", lg_k)).cast("double").alias("candidates_est"),
         F.count_distinct("event_id").alias("events"),
     )
 
