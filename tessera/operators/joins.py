@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,7 +19,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows; at most ``1/min_share`` of them."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * min_share).select(key)
+    return counts.join(F.broadcast(total), how="inner").where(F.col("_n") >= F.col("_total") * min_share).select(key)
 
 
 def salted_join(
@@ -69,35 +69,32 @@ def walk_tree(
 ) -> DataFrame:
     """Descend from the roots (NULL parent) one level per join.
 
-    Each level joins the current frontier to the children of its nodes; a
-    child already on its path is not appended (loops end there) and each node
-    is kept at the first depth it is reached.  Lineage is cut with
-    ``checkpoint()`` every few levels, so a lost executor recomputes at most
-    a few joins.  The loop runs at most ``max_depth`` times.
+    Each level joins the frontier to the children of its nodes; a child
+    already on its path is not appended, so a reporting loop ends there.
+    With unique node ids and one parent per node, every node is reached at
+    most once, at its smallest depth.  Each level is one Spark job (the
+    frontier is materialised and counted); every ``checkpoint_every`` levels
+    it is checkpointed instead, so a lost executor recomputes few joins.
+    The loop runs at most ``max_depth`` times.
     """
     edges = nodes.select(F.col(node).alias("_child"), F.col(parent).alias("_parent")).where(F.col("_parent").isNotNull())
     frontier = nodes.where(F.col(parent).isNull()).select(
         F.col(node).alias("_id"), F.lit(0).alias("depth"), F.array(F.col(node)).alias("path")
-    )
-    reached = frontier
+    ).cache()
+    levels = [frontier]
     for level in range(1, max_depth + 1):
         step = frontier.join(edges, frontier["_id"] == edges["_parent"]).where(~F.array_contains("path", F.col("_child")))
         step = step.select(
             F.col("_child").alias("_id"), F.lit(level).alias("depth"), F.concat("path", F.array("_child")).alias("path")
         )
-        step = step.join(reached.select("_id"), "_id", "left_anti")
-        w = Window.partitionBy("_id").orderBy(F.col("path").cast("string"))
-        step = step.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-        if level % checkpoint_every == 0:
-            step = step.checkpoint()
-        else:
-            step = step.cache()
-        if step.isEmpty():
+        step = step.checkpoint() if level % checkpoint_every == 0 else step.cache()
+        if step.count() == 0:
             break
-        reached = reached.unionByName(step)
-        if level % checkpoint_every == 0:
-            reached = reached.checkpoint()
+        levels.append(step)
         frontier = step
+    reached = levels[0]
+    for lv in levels[1:]:
+        reached = reached.unionByName(lv)
     return reached.withColumnRenamed("_id", node)
 
 
@@ -112,11 +109,10 @@ def reachable(spark: SparkSession, edges: DataFrame, src: str, dst: str, start:
     frontier = visited
     for hop in range(1, max_hops + 1):
         nxt = frontier.join(e, frontier["node"] == e["_s"]).select(F.col("_d").alias("node")).distinct()
-        nxt = nxt.join(visited.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop)).cache()
-        if nxt.isEmpty():
+        nxt = nxt.join(visited.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop))
+        nxt = nxt.checkpoint() if hop % 4 == 0 else nxt.cache()
+        if nxt.count() == 0:
             break
         visited = visited.unionByName(nxt)
-        if hop % 4 == 0:
-            visited = visited.checkpoint()
         frontier = nxt
     return visited.where(F.col("node") != start)

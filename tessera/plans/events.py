@@ -102,7 +102,8 @@ def event_metrics_replay(spark: SparkSession, root: str, since: str = "2024-07-0
     replayed = daily_metrics(e).where(F.col("day") >= F.lit(since).cast("date"))
     kept = spark.read.parquet(stored).where(F.col("day") < F.lit(since).cast("date"))
     merged = fresh_path(spark, "event_metrics_replay", "metrics_v2")
-    kept.unionByName(replayed).write.partitionBy("day").parquet(merged)
+    # a daily summary is small: one file per day partition
+    kept.unionByName(replayed).repartition("day").write.partitionBy("day").parquet(merged)
     out = spark.read.parquet(merged).where(F.col("day") >= F.lit(since).cast("date"))
     return out.select("day", "event_type", "events", "candidates")
 
@@ -365,12 +366,13 @@ def backfill_event_days(spark: SparkSession, root: str, start: str = "2024-03-01
     e = _events(spark, root)
     day = F.to_date("event_timestamp")
     path = fresh_path(spark, "backfill_event_days", "summary")
-    e.groupBy(day.alias("event_date"), "event_type").agg(F.count(F.lit(1)).alias("events")).write.partitionBy("event_date").parquet(path)
+    summary = e.groupBy(day.alias("event_date"), "event_type").agg(F.count(F.lit(1)).alias("events"))
+    summary.repartition("event_date").write.partitionBy("event_date").parquet(path)
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     fresh = distinct_events(e.where((day >= lo) & (day < hi))).groupBy(day.alias("event_date"), "event_type").agg(
         F.count(F.lit(1)).alias("events")
     ).cache()
-    fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
+    fresh.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path)
     _drop_empty_range_partitions(spark, path, "event_date", start, end, fresh)
     return spark.read.parquet(path).select("event_date", "event_type", "events")
 
