@@ -15,31 +15,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float) -> DataFrame:
-    """Keys holding at least ``min_share`` of all rows; at most ``1/min_share`` of them."""
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.join(F.broadcast(total), how="inner").where(F.col("_n") >= F.col("_total") * min_share).select(key)
+def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
+    """Keys holding at least ``min_share`` of all rows.
+
+    There can be at most ``1/min_share`` of them, so the list is collected:
+    one aggregation of the key column, then two small reads of its result.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).cache()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = int(1 / min_share) + 1
+    hot = [r[0] for r in counts.where(F.col(key).isNotNull() & (F.col("_n") >= total * min_share)).limit(limit).collect()]
+    counts.unpersist()
+    return hot
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, key: str, salt_by: Sequence[str], n: int = 16, min_share: float = 0.01, how: str = "inner"
+    left: DataFrame, right: DataFrame, key: str, salt_by: Sequence[str], n: int = 16, min_share: float = 0.01, how: str = "inner",
+    hot: Sequence | None = None,
 ) -> DataFrame:
     """Equi-join that spreads hot keys over ``n`` salts; same rows as a plain join.
 
     Left rows of a hot key get a salt from a hash of ``salt_by`` (stable on
     retries); right rows of hot keys are copied once per salt; other keys use
-    salt 0 on both sides.  The hot-key list is bounded by ``1/min_share``
-    rows, so broadcasting it is safe.
+    salt 0 on both sides.  Hot keys are found on the left side unless given;
+    the list is bounded by ``1/min_share`` entries and travels as a literal.
     """
-    hot = F.broadcast(hot_keys(left, key, min_share).withColumn("_hot", F.lit(True)))
+    keys = list(hot_keys(left, key, min_share) if hot is None else hot)
+    is_hot = F.col(key).isin(keys) if keys else F.lit(False)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(n)).cast("int")
-    lsalted = left.join(hot, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0))
-    ).drop("_hot")
-    rsalted = right.join(hot, key, "left").withColumn(
-        "_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
-    ).drop("_hot")
+    lsalted = left.withColumn("_salt", F.when(is_hot, salt).otherwise(F.lit(0)))
+    rsalted = right.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(n - 1))).otherwise(F.array(F.lit(0))))
+    )
     return lsalted.join(rsalted, [key, "_salt"], how).drop("_salt")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import aggregates as agg
 from tessera.operators import events as ev
 from tessera.operators.joins import salted_join
-from tessera.plans.common import current_postings, distinct_events
+from tessera.plans.common import current_postings, distinct_events, distinct_events_by
 from tessera.session import fresh_path
 from tessera.sources.tables import Tables
 
@@ -153,7 +153,7 @@ FROM v LEFT JOIN a USING (candidate_id, job_id) LEFT JOIN i USING (candidate_id,
 
 def candidate_sessions(spark: SparkSession, root: str, gap_seconds: int = 3600) -> DataFrame:
     """Sessions per candidate with a one-hour inactivity gap, summarised."""
-    e = distinct_events(_events(spark, root))
+    e = distinct_events_by(_events(spark, root), "candidate_id")
     s = ev.sessionise(e, ["candidate_id"], "event_timestamp", gap_seconds, ["event_id"])
     out = s.groupBy("candidate_id", "session_no").agg(
         F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
@@ -206,7 +206,7 @@ FROM f LEFT JOIN r USING (candidate_id)"""
 
 def candidate_active_streaks(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive active days per candidate, with length and event count."""
-    e = distinct_events(_events(spark, root))
+    e = distinct_events_by(_events(spark, root), "candidate_id")
     daily = e.groupBy("candidate_id", F.to_date("event_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
     out = ev.islands(daily, ["candidate_id"], "day", "_n")
     return out.select(
