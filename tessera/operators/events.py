@@ -106,3 +106,39 @@ def strict_funnel(df: DataFrame, pair: Sequence[str], ts: str, kind: str, steps:
         prev = f"_s{i}"
     flags = [F.max(F.col(f"_s{i}").cast("int")).alias(f"step{i}") for i in range(1, len(steps) + 1)]
     return reached.groupBy(*pair).agg(*flags)
+
+
+def generate_series(spark, start, stop, step: str | int = 1, name: str = "value") -> DataFrame:
+    """Inclusive number or date series: integers via ``spark.range``, dates via ``sequence``."""
+    if isinstance(start, int):
+        return spark.range(start, stop + 1, int(step)).select(F.col("id").alias(name))
+    one = spark.range(1).select(F.lit(start).cast("date").alias("_a"), F.lit(stop).cast("date").alias("_b"))
+    return one.select(F.explode(F.sequence("_a", "_b", F.expr(f"INTERVAL {step}"))).alias(name))
+
+
+def fill_gaps(counts: DataFrame, day: str, by: Sequence[str], fill: dict) -> DataFrame:
+    """Every (group, day) from each table-wide first to last day, with missing rows filled.
+
+    The spine is generated per group from one-row bounds (groups x days
+    rows), never by joining the fact to itself.
+    """
+    bounds = counts.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
+    groups = counts.select(*by).distinct()
+    grid = groups.join(F.broadcast(bounds), how="inner").select(*by, F.explode(F.sequence("_lo", "_hi")).alias(day))
+    out = grid.join(counts, [*by, day], "left")
+    return out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in fill.items()})
+
+
+def date_dimension(dates: DataFrame, day: str = "date") -> DataFrame:
+    """Calendar attributes for a column of dates."""
+    d = F.col(day)
+    return dates.select(
+        d, F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"), F.dayofmonth(d).alias("day"),
+        F.dayofyear(d).alias("day_of_year"), F.dayofweek(d).alias("day_of_week"), F.weekofyear(d).alias("week"),
+        (F.dayofweek(d).isin(1, 7)).alias("is_weekend"),
+    )
+
+
+def milestones(df: DataFrame, keys: Sequence[str], kind: str, ts: str, steps: dict) -> DataFrame:
+    """Accumulating snapshot: per key the first time of each named milestone (NULL when absent)."""
+    return df.groupBy(*keys).agg(*[F.min(F.when(F.col(kind) == v, F.col(ts))).alias(n) for n, v in steps.items()])

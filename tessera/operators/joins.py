@@ -123,3 +123,50 @@ def reachable(spark: SparkSession, edges: DataFrame, src: str, dst: str, start:
         visited = visited.unionByName(nxt)
         frontier = nxt
     return visited.where(F.col("node") != start)
+
+
+def bridge_join(facts: DataFrame, bridge: DataFrame, dim: DataFrame, key: str, member: str, min_links: int = 1) -> DataFrame:
+    """Many-to-many lookup through a bridge: fact rows with their linked members, kept when a
+    fact has at least ``min_links`` distinct members.  Repeated bridge pairs count once."""
+    links = bridge.select(key, member).distinct().join(dim, member)
+    enough = links.groupBy(key).agg(F.count_distinct(member).alias("_links")).where(F.col("_links") >= min_links)
+    return facts.join(enough.select(key), key, "left_semi").join(links, key)
+
+
+def asof_latest(
+    left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, left_id: Sequence[str], values: Sequence[str],
+    order: Sequence[str] | None = None,
+) -> DataFrame:
+    """For each left row, the right row of the same key with the latest ``right_ts <= left_ts``.
+
+    An equi-join on the key with a time residual, then one ``max_by`` per
+    left row; the key keeps both sides hash-partitioned and AQE splits a hot
+    key's partition.  Ties are broken by ``order`` (default: the value columns).
+    """
+    r = right.select(F.col(key).alias("_k"), F.col(right_ts).alias("_rts"), *values)
+    cand = left.join(r, (left[key] == r["_k"]) & (r["_rts"] <= left[left_ts]), "left")
+    rank = F.struct(F.col("_rts"), *[F.col(c) for c in (order or values)])
+    best = cand.groupBy(*left_id).agg(F.max_by(F.struct(*values), rank).alias("_best"))
+    return left.join(best, list(left_id), "left").select(*left.columns, *[F.col(f"_best.{v}").alias(v) for v in values])
+
+
+def progression_ladder(
+    spark: SparkSession, edges: DataFrame, src: str, dst: str, seeds: Sequence[str], max_level: int, weight: str | None = None
+) -> DataFrame:
+    """Bounded walk along ``src -> dst`` edges from the seeds: each node at each level reached,
+    with the number of paths (or summed edge weight) arriving there.  Levels beyond
+    ``max_level`` are not expanded, so cycles end there."""
+    w = F.col(weight) if weight else F.lit(1)
+    e = edges.groupBy(F.col(src).alias("_s"), F.col(dst).alias("_d")).agg(F.sum(w).alias("_w")).cache()
+    level = spark.createDataFrame([(s, 0, 1) for s in seeds], "node string, level int, paths long")
+    out = level
+    for lv in range(1, max_level + 1):
+        nxt = level.join(e, level["node"] == e["_s"]).groupBy(F.col("_d").alias("node")).agg(
+            F.sum(F.col("paths") * F.col("_w")).cast("long").alias("paths")
+        ).withColumn("level", F.lit(lv))
+        nxt = nxt.select("node", "level", "paths").cache()
+        if nxt.count() == 0:
+            break
+        out = out.unionByName(nxt)
+        level = nxt
+    return out

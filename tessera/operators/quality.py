@@ -104,3 +104,25 @@ def profile_columns(df: DataFrame, skip_types: Sequence[type] = (T.ArrayType, T.
         F.when(F.col("column_name").isin(list(ints) or [""]) & F.col("min_value").isNotNull(), narrow).alias("int_type"),
     )
     return out
+
+
+def check_contract(df: DataFrame, columns: Mapping[str, tuple[str, bool]], rules: Mapping[str, Column] | None = None) -> DataFrame:
+    """Check a table against a contract: each declared column must exist with its type, a
+    required column must hold no NULL, and value rules must not be violated.
+
+    ``columns`` maps a name to (Spark simple type, required).  One row per
+    check: check, failures (rows, or 1 for a schema mismatch) and passed.
+    """
+    actual = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    spark = df.sparkSession
+    schema_rows = []
+    for name, (typ, _) in columns.items():
+        schema_rows.append((f"column:{name}", 0 if name in actual else 1))
+        schema_rows.append((f"type:{name}", 0 if actual.get(name) == typ else 1))
+    schema_checks = spark.createDataFrame(schema_rows, "rule string, violations bigint")
+    row_rules = {f"not_null:{n}": F.col(n).isNull() for n, (_, req) in columns.items() if req and n in actual}
+    row_rules.update(rules or {})
+    out = schema_checks
+    if row_rules:
+        out = out.unionByName(run_checks(df, row_rules).select("rule", "violations"))
+    return out.select(F.col("rule").alias("check"), F.col("violations").alias("failures"), (F.col("violations") == 0).alias("passed"))

@@ -71,3 +71,49 @@ def ntile_of(row_no: Column, total: Column, n: int) -> Column:
     return F.when(row_no <= big, F.floor((row_no - 1) / (q + 1)) + 1).otherwise(
         r + F.floor((row_no - big - 1) / q) + 1
     ).cast("int")
+
+
+def period_change(df: DataFrame, by: Sequence[str], ts: str, unit: str, value: Column, name: str = "value") -> DataFrame:
+    """Aggregate per (group, period) and compare with the previous observed period of the group.
+
+    ``unit`` is a ``date_trunc`` unit; the window runs over one row per period.
+    """
+    per = df.groupBy(*by, F.date_trunc(unit, F.col(ts)).alias("period")).agg(value.alias(name))
+    w = Window.partitionBy(*by).orderBy("period")
+    prev = F.lag(name).over(w)
+    return per.withColumn(f"prev_{name}", prev).withColumn("change", F.col(name) - F.col(f"prev_{name}")).withColumn(
+        "pct_change", F.try_divide((F.col(name) - F.col(f"prev_{name}")) * 100.0, F.col(f"prev_{name}"))
+    )
+
+
+def ntile_summary(df: DataFrame, col: str, tiebreak: str, n: int) -> DataFrame:
+    """Equal-count buckets over ``col`` (ties by ``tiebreak``), larger buckets first, with size, range and mean."""
+    rows = df.where(F.col(col).isNotNull()).select(col, tiebreak)
+    numbered = global_row_number(rows, [F.col(col), F.col(tiebreak)], "_rn")
+    total = rows.agg(F.count(F.lit(1)).alias("_total"))
+    b = numbered.join(F.broadcast(total), how="inner").withColumn("bucket", ntile_of(F.col("_rn"), F.col("_total"), n))
+    return b.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(col).alias("min_value"), F.max(col).alias("max_value"),
+        F.avg(F.col(col).cast("double")).alias("mean_value"),
+    )
+
+
+def relative_rank(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str) -> DataFrame:
+    """``PERCENT_RANK``, ``CUME_DIST`` and the first and last value of each group under ``order``."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumns({
+        "percent_rank": F.percent_rank().over(w), "cume_dist": F.cume_dist().over(w),
+        "first_value": F.first(value).over(whole), "last_value": F.last(value).over(whole),
+    })
+
+
+def consecutive_values(df: DataFrame, id_col: str, col: str, n: int) -> DataFrame:
+    """Values that appear on at least ``n`` consecutive ids (gaps and islands on ``id - row_number``).
+
+    Islands of equal values are found per value, so the window is partitioned by
+    the value rather than spanning the table.
+    """
+    w = Window.partitionBy(col).orderBy(id_col)
+    runs = df.withColumn("_grp", F.col(id_col) - F.row_number().over(w))
+    return runs.groupBy(col, "_grp").agg(F.count(F.lit(1)).alias("_len")).where(F.col("_len") >= n).select(col).distinct()

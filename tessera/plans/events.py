@@ -542,3 +542,44 @@ MOST_APPLIED_TITLE_SQL = """WITH cur AS (SELECT * FROM job_postings QUALIFY row_
 a AS (SELECT DISTINCT event_id, job_id FROM candidate_events WHERE event_type = 'apply' AND job_id IS NOT NULL),
 t AS (SELECT c.job_title_short, count(*) AS applications FROM a JOIN cur c USING (job_id) GROUP BY 1)
 SELECT * FROM t WHERE applications = (SELECT max(applications) FROM t)"""
+
+
+def application_title_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Title-to-title moves: for each candidate's application, the title of their next application.
+
+    Built from the event log joined to current postings; each candidate's
+    applications are ordered in a window partitioned by candidate.
+    """
+    t = Tables(spark, root)
+    apps = distinct_events_by(t.candidate_events.where((F.col("event_type") == "apply") & F.col("job_id").isNotNull()), "candidate_id")
+    titled = apps.join(current_postings(t.job_postings).select("job_id", "job_title_short"), "job_id")
+    w = Window.partitionBy("candidate_id").orderBy("event_timestamp", "event_id")
+    moves = titled.select(F.col("job_title_short").alias("from_title"), F.lead("job_title_short").over(w).alias("to_title"))
+    return moves.where(F.col("to_title").isNotNull())
+
+
+def title_progression_ladder(
+    spark: SparkSession, root: str, seeds: Sequence[str] = ("Data Analyst",), max_level: int = 3
+) -> DataFrame:
+    """Where applications lead from a starting title: each title reached at each step of the
+    application sequence, with the number of move paths arriving there."""
+    from tessera.operators.joins import progression_ladder
+
+    moves = application_title_moves(spark, root)
+    out = progression_ladder(spark, moves, "from_title", "to_title", list(seeds), max_level)
+    return out.select(F.col("node").alias("job_title_short"), "level", "paths")
+
+
+def daily_withdrawal_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the share of application events (applies and withdrawals) that are withdrawals."""
+    from tessera.operators.relational import rate_by
+
+    e = distinct_events(_events(spark, root).where(F.col("event_type").isin("apply", "withdraw") & F.col("job_id").isNotNull()))
+    out = rate_by(e.withColumn("day", F.to_date("event_timestamp")), ["day"], F.col("event_type") == "withdraw", "withdrawal_rate", None)
+    return out.select("day", F.col("rows").alias("application_events"), "withdrawal_rate")
+
+
+DAILY_WITHDRAWAL_RATE_SQL = f"""WITH {DISTINCT_EVENTS_CTE}
+SELECT {UTC_DAY} AS day, count(*) AS application_events,
+  CAST(count(*) FILTER (WHERE event_type = 'withdraw') AS DOUBLE) / count(*) AS withdrawal_rate
+FROM ev WHERE event_type IN ('apply', 'withdraw') AND job_id IS NOT NULL GROUP BY ALL"""

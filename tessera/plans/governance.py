@@ -247,3 +247,27 @@ dn(t, hops) AS (SELECT 'silver.job_postings', 0 UNION SELECT e.dst, dn.hops + 1
 up(t, hops) AS (SELECT 'silver.job_postings', 0 UNION SELECT e.src, up.hops + 1 FROM up JOIN e ON e.dst = up.t WHERE up.hops < 1000)
 SELECT 'downstream' AS direction, t AS table_name, CAST(min(hops) AS INTEGER) AS hops FROM dn WHERE t <> 'silver.job_postings' GROUP BY t
 UNION ALL SELECT 'upstream', t, CAST(min(hops) AS INTEGER) FROM up WHERE t <> 'silver.job_postings' GROUP BY t"""
+
+
+# The declared contract of the posting fact: column -> (type, required).
+POSTING_CONTRACT = {
+    "job_id": ("bigint", True), "company_id": ("bigint", False), "job_title_short": ("string", True),
+    "job_location": ("string", False), "job_work_from_home": ("boolean", False), "salary_year_avg": ("decimal(10,2)", False),
+    "salary_currency": ("string", False), "job_posted_date": ("date", False), "job_flags": ("int", True),
+    "tenant_id": ("int", True), "source_system": ("string", True), "load_timestamp": ("timestamp", True),
+}
+
+
+def posting_contract_check(spark: SparkSession, root: str) -> DataFrame:
+    """Postings against their published contract: columns, types, required fields and value rules."""
+    from tessera.operators.quality import check_contract
+
+    p = Tables(spark, root).job_postings
+    s = F.col("salary_year_avg")
+    rules = {
+        "salary_positive": s.isNotNull() & (s <= 0),
+        "currency_with_salary": s.isNotNull() & F.col("salary_currency").isNull(),
+        "flags_in_range": (F.col("job_flags") < 0) | (F.col("job_flags") > 15),
+        "loaded_after_posted": F.col("job_posted_date").isNotNull() & (F.to_date("load_timestamp") < F.col("job_posted_date")),
+    }
+    return check_contract(p, POSTING_CONTRACT, rules)
