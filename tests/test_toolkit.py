@@ -152,3 +152,35 @@ def test_vectorised_transform(spark):
 
     out = vectorised_transform(df, add_one, "id long, v long")
     assert out.agg(F.sum("v")).first()[0] == sum(i * 2 + 1 for i in range(1000))
+
+
+def test_clustered_layout_skips_files(spark, root, tmp_path):
+    from tessera.plans.common import current_postings
+    from tessera.sources.files import write_clustered
+    from tessera.sources.tables import Tables
+
+    cur = current_postings(Tables(spark, root).job_postings).where(F.col("salary_year_avg").isNotNull() & F.col("job_posted_date").isNotNull())
+    for zorder in (False, True):
+        path = str(tmp_path / f"clustered_{zorder}")
+        write_clustered(cur.select("job_id", "salary_year_avg", "job_posted_date"), path, ["salary_year_avg", "job_posted_date"], 8, zorder)
+        back = spark.read.parquet(path)
+        assert back.count() == cur.count()
+        narrow = back.where((F.col("salary_year_avg") < 30000) & (F.col("job_posted_date") < "2024-02-01"))
+        touched = narrow.select(F.col("_metadata.file_path")).distinct().count()
+        total = back.select(F.col("_metadata.file_path")).distinct().count()
+        assert touched < total
+
+
+def test_enforced_write_refuses_nulls(spark, tmp_path):
+    import pytest
+    from pyspark.sql import types as T
+
+    from tessera.sources.files import write_enforced
+
+    schema = T.StructType([T.StructField("id", T.LongType(), False), T.StructField("v", T.StringType(), True)])
+    ok = spark.createDataFrame([("1", "a"), ("2", None)], "id string, v string")
+    write_enforced(ok, str(tmp_path / "ok"), schema)
+    assert spark.read.parquet(str(tmp_path / "ok")).schema["id"].dataType == T.LongType()
+    bad = spark.createDataFrame([(None, "a")], "id string, v string")
+    with pytest.raises(Exception):
+        write_enforced(bad, str(tmp_path / "bad"), schema)
