@@ -242,7 +242,7 @@ def application_milestones(spark: SparkSession, root: str) -> DataFrame:
 
 def median_days_to_hire(milestones: DataFrame) -> DataFrame:
     """The reported median lag from first application to hire."""
-    return milestones.where(F.col("days_to_hire").isNotNull()).agg(F.median("days_to_hire").alias("median_days_to_hire"))
+    return agg.exact_quantiles(milestones, [], "days_to_hire", {"median_days_to_hire": (0.5, "cont")}).select("median_days_to_hire")
 
 
 APPLICATION_MILESTONES_SQL = f"""SELECT candidate_id, job_id,
@@ -428,9 +428,8 @@ def key_skew_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Heaviest join keys of the event table against the median key."""
     e = _events(spark, root)
     counts = e.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("rows"))
-    stats = counts.agg(F.percentile(F.col("rows").cast("double"), 0.5).alias("_med")).join(
-        F.broadcast(e.agg(F.count(F.lit(1)).alias("_total"))), how="inner"
-    )
+    med = agg.exact_quantiles(counts, [], "rows", {"_med": (0.5, "cont")}).select("_med")
+    stats = med.join(F.broadcast(e.agg(F.count(F.lit(1)).alias("_total"))), how="inner")
     top = counts.orderBy(F.col("rows").desc(), "job_id").limit(k)
     return top.join(F.broadcast(stats), how="inner").select(
         "job_id", "rows", (F.col("rows") / F.col("_total")).alias("share"), (F.col("rows") / F.col("_med")).alias("ratio_to_median")
@@ -448,10 +447,8 @@ def daily_volume_drift(spark: SparkSession, root: str) -> DataFrame:
     e = _events(spark, root)
     delay = (F.unix_micros("received_at") - F.unix_micros("event_timestamp")) / F.lit(1_000_000.0)
     d = e.select(F.to_date("received_at").alias("day"), delay.alias("_d"))
-    daily = d.groupBy("day").agg(
-        F.count(F.lit(1)).alias("events"), F.percentile("_d", 0.5).alias("median_delay_s"),
-        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY _d)").alias("p95_delay_s"),
-    )
+    daily = agg.exact_quantiles(d, ["day"], "_d", {"median_delay_s": (0.5, "cont"), "p95_delay_s": (0.95, "disc")})
+    daily = daily.withColumnRenamed("n", "events")
     bounds = d.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     spine = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
     full = spine.join(daily, "day", "left").withColumn("events", F.coalesce("events", F.lit(0)).cast("bigint"))

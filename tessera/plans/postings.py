@@ -506,9 +506,7 @@ FROM c JOIN r ON r.d = c.job_posted_date"""
 def salary_impute_title_median(spark: SparkSession, root: str) -> DataFrame:
     """Missing salaries filled with the interpolated median of the posting's title."""
     cur = _current(spark, root)
-    med = cur.where(F.col("salary_year_avg").isNotNull()).groupBy("job_title_short").agg(
-        F.percentile(F.col("salary_year_avg").cast("double"), 0.5).alias("_med")
-    )
+    med = agg.percentiles(cur, ["job_title_short"], "salary_year_avg", {"_med": 0.5}).select("job_title_short", "_med")
     out = cur.join(med, "job_title_short", "left")
     own = F.col("salary_year_avg").cast("double")
     return out.select(

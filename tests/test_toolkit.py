@@ -184,3 +184,25 @@ def test_enforced_write_refuses_nulls(spark, tmp_path):
     bad = spark.createDataFrame([(None, "a")], "id string, v string")
     with pytest.raises(Exception):
         write_enforced(bad, str(tmp_path / "bad"), schema)
+
+
+def test_exact_quantiles_large_groups_match_numpy(spark):
+    import math
+
+    import numpy as np
+
+    from tessera.operators.aggregates import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    groups = {"hot": rng.integers(0, 400, 20000), "mid": rng.normal(100, 15, 3000).round(1), "tiny": np.array([5.0, 1.0, 3.0])}
+    rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("hot", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    specs = {"p10": (0.1, "cont"), "med": (0.5, "cont"), "p95d": (0.95, "disc"), "p99": (0.99, "cont")}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", specs, accuracy=50).collect()}
+    for g, vals in groups.items():
+        xs = np.sort(vals.astype(float))
+        n = len(xs)
+        assert got[g]["n"] == n
+        for name, (p, kind) in specs.items():
+            want = xs[max(math.ceil(p * n) - 1, 0)] if kind == "disc" else np.quantile(xs, p, method="linear")
+            assert abs(got[g][name] - want) < 1e-9, (g, name)
