@@ -271,3 +271,48 @@ def posting_contract_check(spark: SparkSession, root: str) -> DataFrame:
         "loaded_after_posted": F.col("job_posted_date").isNotNull() & (F.to_date("load_timestamp") < F.col("job_posted_date")),
     }
     return check_contract(p, POSTING_CONTRACT, rules)
+
+
+def table_catalog(history: DataFrame) -> DataFrame:
+    """A catalog of warehouse tables from the query log: producing and consuming pipelines,
+    reads, and the last successful write."""
+    ok = history.where(F.col("status") == "SUCCESS")
+    workload = F.coalesce(F.col("pipeline_name"), F.lit("ad_hoc"))
+    writes = ok.where(F.col("target_table").isNotNull()).groupBy(F.col("target_table").alias("table_name")).agg(
+        F.array_sort(F.collect_set(workload)).alias("producers"), F.max(F.coalesce("ended_at", "started_at")).alias("last_written")
+    )
+    reads = ok.select(F.explode("source_tables").alias("table_name"), workload.alias("_w")).groupBy("table_name").agg(
+        F.array_sort(F.collect_set("_w")).alias("consumers"), F.count(F.lit(1)).alias("reads")
+    )
+    empty = F.array().cast("array<string>")
+    out = writes.join(reads, "table_name", "full_outer")
+    return out.select(
+        "table_name", F.coalesce("producers", empty).alias("producers"), F.coalesce("consumers", empty).alias("consumers"),
+        F.coalesce("reads", F.lit(0)).alias("reads"), "last_written",
+    )
+
+
+def catalog_search(catalog: DataFrame, producer: str | None = None, consumer: str | None = None, name_contains: str | None = None) -> DataFrame:
+    """Tables matching every given filter: produced by a pipeline, consumed by one, or named like a text."""
+    cond = F.lit(True)
+    if producer is not None:
+        cond = cond & F.array_contains("producers", producer)
+    if consumer is not None:
+        cond = cond & F.array_contains("consumers", consumer)
+    if name_contains is not None:
+        cond = cond & F.col("table_name").contains(name_contains)
+    return catalog.where(cond)
+
+
+def table_catalog_search(spark: SparkSession, root: str, name_contains: str = "job_postings") -> DataFrame:
+    """Catalog entries of the tables whose name contains ``name_contains``, with their producers and consumers."""
+    return catalog_search(table_catalog(Tables(spark, root).query_history), name_contains=name_contains)
+
+
+TABLE_CATALOG_SEARCH_SQL = """WITH ok AS (SELECT *, coalesce(pipeline_name, 'ad_hoc') AS w FROM query_history WHERE status = 'SUCCESS'),
+wr AS (SELECT target_table AS table_name, list_sort(list(DISTINCT w)) AS producers, max(coalesce(ended_at, started_at)) AS last_written
+       FROM ok WHERE target_table IS NOT NULL GROUP BY 1),
+rd AS (SELECT t AS table_name, list_sort(list(DISTINCT w)) AS consumers, count(*) AS reads FROM (SELECT unnest(source_tables) AS t, w FROM ok) GROUP BY 1),
+c AS (SELECT coalesce(wr.table_name, rd.table_name) AS table_name, coalesce(producers, []) AS producers, coalesce(consumers, []) AS consumers,
+        coalesce(reads, 0) AS reads, last_written FROM wr FULL JOIN rd ON wr.table_name = rd.table_name)
+SELECT * FROM c WHERE contains(table_name, 'job_postings')"""

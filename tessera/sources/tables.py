@@ -31,3 +31,16 @@ class Tables:
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
+
+
+def describe_tables(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """A data dictionary: one row per table column with position, type, nullability and comment.
+
+    Built from schemas only (metadata on the driver, bounded by the column count).
+    """
+    rows = [
+        (name, i + 1, f.name, f.dataType.simpleString(), f.nullable, f.metadata.get("comment"))
+        for name, df in tables.items()
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string, nullable boolean, comment string")

@@ -206,3 +206,18 @@ def test_exact_quantiles_large_groups_match_numpy(spark):
         for name, (p, kind) in specs.items():
             want = xs[max(math.ceil(p * n) - 1, 0)] if kind == "disc" else np.quantile(xs, p, method="linear")
             assert abs(got[g][name] - want) < 1e-9, (g, name)
+
+
+def test_data_dictionary_and_catalog_search(spark, root):
+    from tessera.plans.governance import catalog_search, table_catalog
+    from tessera.sources.tables import Tables, describe_tables
+
+    t = Tables(spark, root)
+    dic = describe_tables(spark, {"skills": t.skills, "fx_rates": t.fx_rates}).collect()
+    assert [(r["table_name"], r["position"], r["column_name"]) for r in dic][:2] == [("skills", 1, "skill_id"), ("skills", 2, "skills")]
+    assert {r["data_type"] for r in dic if r["column_name"] == "usd_per_unit"} == {"decimal(12,6)"}
+    cat = table_catalog(t.query_history).cache()
+    some = cat.where(F.size("producers") > 0).first()
+    found = catalog_search(cat, producer=some["producers"][0]).collect()
+    assert some["table_name"] in {r["table_name"] for r in found}
+    assert all(some["producers"][0] in r["producers"] for r in found)
