@@ -267,11 +267,17 @@ FROM candidate_events WHERE job_id IS NOT NULL GROUP BY ALL"""
 
 
 def first_device_per_candidate(spark: SparkSession, root: str) -> DataFrame:
-    """The device or devices of each candidate's first event (NULL is a device of its own)."""
+    """The device or devices of each candidate's first event (NULL is a device of its own).
+
+    A device belongs to the answer exactly when its own earliest event is the
+    candidate's earliest event, so events are first reduced to one row per
+    (candidate, device) with map-side combine; the window then sees only a
+    candidate's handful of devices.
+    """
     e = _events(spark, root)
-    w = Window.partitionBy("candidate_id").orderBy("event_timestamp")
-    first = e.select("candidate_id", "device", "event_timestamp", F.rank().over(w).alias("_r")).where("_r = 1")
-    return first.select("candidate_id", "device", F.col("event_timestamp").alias("first_seen")).distinct()
+    per_device = e.groupBy("candidate_id", "device").agg(F.min("event_timestamp").alias("first_seen"))
+    first = F.min("first_seen").over(Window.partitionBy("candidate_id"))
+    return per_device.withColumn("_first", first).where(F.col("first_seen") == F.col("_first")).drop("_first")
 
 
 FIRST_DEVICE_PER_CANDIDATE_SQL = """SELECT DISTINCT candidate_id, device, event_timestamp AS first_seen FROM candidate_events

@@ -204,26 +204,29 @@ FROM cur c JOIN g ON (g.tenant IS NULL OR c.tenant_id = g.tenant)
   AND (g.prefix IS NULL OR (c.job_location IS NOT NULL AND starts_with(c.job_location, g.prefix)))"""
 
 
-def fan_in(parts: dict[str, DataFrame], invalid, key: str, order) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Validate each part on its own, union the valid rows, then keep one row per key globally."""
-    valid, rejects = None, {}
-    for name, df in parts.items():
-        bad = F.coalesce(invalid, F.lit(False))
-        rejects[name] = df.where(bad)
-        ok = df.where(~bad)
-        valid = ok if valid is None else valid.unionByName(ok)
+def fan_in(df: DataFrame, source_col: str, invalid_by_source: dict[str, object], default_invalid, key: str, order) -> tuple[DataFrame, DataFrame]:
+    """(current valid rows, rejects): each source validated by its own rule, in one scan.
+
+    The per-source rules become one ``CASE`` on the source column, so
+    validation fans out by source without reading the table once per source;
+    the valid rows of all sources are then deduplicated globally per key.
+    """
+    rule = None
+    for src, pred in invalid_by_source.items():
+        rule = F.when(F.col(source_col) == src, pred) if rule is None else rule.when(F.col(source_col) == src, pred)
+    rule = default_invalid if rule is None else rule.otherwise(default_invalid)
+    tagged = df.withColumn("_invalid", F.coalesce(rule, F.lit(False)))
+    valid = tagged.where(~F.col("_invalid")).drop("_invalid")
+    rejects = tagged.where(F.col("_invalid")).drop("_invalid")
     return latest_per_key(valid, key, order), rejects
 
 
 def source_fan_in(spark: SparkSession, root: str) -> DataFrame:
-    """Per-source validation, rejects written per source, one current valid row per job across sources."""
+    """Per-source validation, rejects written partitioned by source, one current valid row per job across sources."""
     p = Tables(spark, root).job_postings
-    sources = [r[0] for r in p.select("source_system").distinct().collect()]
-    parts = {s: p.where(F.col("source_system") == s) for s in sorted(sources)}
     invalid = (F.col("salary_year_avg") > 500000) | F.col("job_posted_date").isNull()
-    best, rejects = fan_in(parts, invalid, "job_id", [F.col("load_timestamp").desc()])
-    for s, r in rejects.items():
-        r.write.parquet(fresh_path(spark, "source_fan_in", f"rejects/source_system={s}"))
+    best, rejects = fan_in(p, "source_system", {}, invalid, "job_id", [F.col("load_timestamp").desc()])
+    rejects.write.partitionBy("source_system").parquet(fresh_path(spark, "source_fan_in", "rejects"))
     return best.select("job_id", "source_system", "load_timestamp", "salary_year_avg")
 
 
