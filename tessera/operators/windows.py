@@ -117,3 +117,30 @@ def consecutive_values(df: DataFrame, id_col: str, col: str, n: int) -> DataFram
     w = Window.partitionBy(col).orderBy(id_col)
     runs = df.withColumn("_grp", F.col(id_col) - F.row_number().over(w))
     return runs.groupBy(col, "_grp").agg(F.count(F.lit(1)).alias("_len")).where(F.col("_len") >= n).select(col).distinct()
+
+
+def grouped_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str, total: str, ordinal: str) -> DataFrame:
+    """Per group, the running sum of ``value`` and the running row number under ``order``,
+    without placing a whole group in one task.
+
+    Rows are range-partitioned on (group, order), so a large group spans
+    several tasks; each task computes local running values, and the sums of
+    the earlier partitions of the same group (one row per partition and
+    group) are added as offsets.  ``order`` must be a total order within a group.
+    """
+    parted = df.repartitionByRange(*[F.col(c) for c in by], *order).withColumn("_pid", F.spark_partition_id())
+    local_w = Window.partitionBy("_pid", *by).orderBy(*order)
+    local = parted.withColumns({
+        "_lsum": F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_lrn": F.row_number().over(local_w),
+    })
+    sizes = local.groupBy("_pid", *by).agg(F.sum(value).alias("_psum"), F.count(F.lit(1)).alias("_pn"))
+    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        "_pid", *by, F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_osum"),
+        F.coalesce(F.sum("_pn").over(before), F.lit(0)).alias("_on"),
+    )
+    out = local.join(offsets, ["_pid", *by])
+    return out.withColumns({total: F.col("_lsum") + F.col("_osum"), ordinal: F.col("_lrn") + F.col("_on")}).drop(
+        "_pid", "_lsum", "_lrn", "_osum", "_on"
+    )

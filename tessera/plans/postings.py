@@ -17,7 +17,7 @@ from tessera.functions.flags import POSTING_FLAGS, has_all_bits, unpack
 from tessera.functions.text import normalise_place, skill_key, years_of_experience
 from tessera.operators import aggregates as agg
 from tessera.operators.relational import band, nth_highest, top_n_per_group
-from tessera.operators.windows import daily_range_average, global_row_number, ntile_of
+from tessera.operators.windows import daily_range_average, global_row_number, grouped_running_totals, ntile_of
 from tessera.plans.common import POSTING_COLUMNS, current_postings
 from tessera.sources.tables import Tables
 
@@ -540,23 +540,18 @@ WHERE a.postings > b.postings"""
 def salary_relative_rank(spark: SparkSession, root: str) -> DataFrame:
     """Percent rank, cumulative share, title maximum and dense-rank tier per salaried posting.
 
-    Ranks are computed over distinct (title, salary) values with their row
-    counts, then joined back: equal salaries share values by construction and
-    the window never holds more than one row per distinct salary.
+    Postings are reduced to distinct (title, salary) values with their row
+    counts; running counts over salaries (descending) come from a
+    range-partitioned prefix sum, so a title with most of the rows is still
+    spread over all tasks.  The per-title totals and maxima are one
+    aggregate; everything joins back on (title, salary), so equal salaries
+    share their values by construction.
     """
     cur = _current(spark, root).where(F.col("salary_year_avg").isNotNull())
     vals = cur.groupBy("job_title_short", "salary_year_avg").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("job_title_short").orderBy(F.col("salary_year_avg").desc())
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy("job_title_short")
-    ranked = vals.select(
-        "job_title_short", "salary_year_avg",
-        F.sum("_c").over(whole).alias("_n"),
-        F.sum("_c").over(upto).alias("_cum"),
-        F.row_number().over(w).alias("_dr"),
-        F.max("salary_year_avg").over(whole).alias("top_salary"),
-        "_c",
-    )
+    run = grouped_running_totals(vals, ["job_title_short"], [F.col("salary_year_avg").desc()], "_c", "_cum", "_dr")
+    titles = vals.groupBy("job_title_short").agg(F.sum("_c").alias("_n"), F.max("salary_year_avg").alias("top_salary"))
+    ranked = run.join(titles, "job_title_short")
     rank = F.col("_cum") - F.col("_c") + 1
     tier = F.when(F.col("_dr") <= F.ceil(F.col("_n") * 0.1), "top").when(F.col("_dr") <= F.ceil(F.col("_n") * 0.5), "upper").otherwise("lower")
     ranked = ranked.select(

@@ -221,3 +221,18 @@ def test_data_dictionary_and_catalog_search(spark, root):
     found = catalog_search(cat, producer=some["producers"][0]).collect()
     assert some["table_name"] in {r["table_name"] for r in found}
     assert all(some["producers"][0] in r["producers"] for r in found)
+
+
+def test_grouped_running_totals_across_partitions(spark):
+    from tessera.operators.windows import grouped_running_totals
+
+    rows = [("a", i, (i * 37) % 11) for i in range(1000)] + [("b", i, 1) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, k int, v int").repartition(5)
+    got = {(r["g"], r["k"]): (r["run"], r["rn"]) for r in grouped_running_totals(df, ["g"], [F.col("k").desc()], "v", "run", "rn").collect()}
+    for g in ("a", "b"):
+        ks = sorted((k for gg, k, _ in rows if gg == g), reverse=True)
+        vals = {k: v for gg, k, v in rows if gg == g}
+        run = 0
+        for i, k in enumerate(ks, start=1):
+            run += vals[k]
+            assert got[(g, k)] == (run, i)
