@@ -142,3 +142,41 @@ def date_dimension(dates: DataFrame, day: str = "date") -> DataFrame:
 def milestones(df: DataFrame, keys: Sequence[str], kind: str, ts: str, steps: dict) -> DataFrame:
     """Accumulating snapshot: per key the first time of each named milestone (NULL when absent)."""
     return df.groupBy(*keys).agg(*[F.min(F.when(F.col(kind) == v, F.col(ts))).alias(n) for n, v in steps.items()])
+
+
+def sessionise_split(
+    df: DataFrame, by: Sequence[str], ts: str, gap_seconds: int, tiebreak: Sequence[str] = (), bucket: str = "day",
+    name: str = "session_no",
+) -> DataFrame:
+    """Same numbering as :func:`sessionise`, with each entity's timeline split into time buckets.
+
+    Sessions are first numbered inside each (entity, bucket), so one entity
+    with a third of all rows is spread over as many tasks as it has buckets.
+    A small table with one row per (entity, bucket) -- first and last time,
+    local session count -- decides whether a bucket's first session continues
+    the previous bucket's last one and gives each bucket its offset; rows
+    then get ``offset + local number`` (minus one when continuing).
+    """
+    micros = F.unix_micros(F.col(ts))
+    b = F.date_trunc(bucket, F.col(ts))
+    keyed = df.withColumn("_bucket", b)
+    order = [F.col(ts), *[F.col(c) for c in tiebreak]]
+    local_w = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    prev = F.lag(ts).over(local_w)
+    start = F.when(prev.isNull() | ((micros - F.unix_micros(prev)) > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    local = keyed.withColumn("_start", start).withColumn(
+        "_local", F.sum("_start").over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    buckets = local.groupBy(*by, "_bucket").agg(
+        F.min(ts).alias("_first"), F.max(ts).alias("_last"), F.max("_local").alias("_n")
+    )
+    bw = Window.partitionBy(*by).orderBy("_bucket")
+    prev_last = F.lag("_last").over(bw)
+    cont = F.when(prev_last.isNotNull() & ((F.unix_micros("_first") - F.unix_micros(prev_last)) <= F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
+    buckets = buckets.withColumn("_cont", cont).withColumn("_new", F.col("_n") - F.col("_cont"))
+    buckets = buckets.withColumn(
+        "_offset", F.coalesce(F.sum("_new").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select(*by, "_bucket", "_cont", "_offset")
+    out = local.join(buckets, [*by, "_bucket"])
+    number = (F.col("_offset") + F.col("_local") - F.col("_cont")).cast("int")
+    return out.withColumn(name, number).drop("_bucket", "_start", "_local", "_cont", "_offset")

@@ -152,9 +152,13 @@ FROM v LEFT JOIN a USING (candidate_id, job_id) LEFT JOIN i USING (candidate_id,
 
 
 def candidate_sessions(spark: SparkSession, root: str, gap_seconds: int = 3600) -> DataFrame:
-    """Sessions per candidate with a one-hour inactivity gap, summarised."""
-    e = distinct_events_by(_events(spark, root), "candidate_id")
-    s = ev.sessionise(e, ["candidate_id"], "event_timestamp", gap_seconds, ["event_id"])
+    """Sessions per candidate with a one-hour inactivity gap, summarised.
+
+    Sessions are numbered per (candidate, day) and stitched across day edges,
+    so a candidate with a large share of all events is split by day.
+    """
+    e = distinct_events(_events(spark, root))
+    s = ev.sessionise_split(e, ["candidate_id"], "event_timestamp", gap_seconds, ["event_id"])
     out = s.groupBy("candidate_id", "session_no").agg(
         F.min("event_timestamp").alias("session_start"), F.max("event_timestamp").alias("session_end"),
         F.count(F.lit(1)).alias("events"), F.count_distinct("job_id").alias("distinct_jobs"),

@@ -226,3 +226,22 @@ def test_surrogate_key_separates_null_and_empty(spark):
     df = spark.createDataFrame([(None,), ("",), ("N",), ("a",), ("a",)], "v string")
     keys = [r[0] for r in df.select(md.surrogate_key("dim", F.col("v"))).collect()]
     assert len(set(keys)) == 4 and keys[3] == keys[4]
+
+
+def test_split_sessions_equal_single_window_sessions(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1, 22, 0)
+    rows = []
+    for k in range(5):
+        t = base
+        for i in range(300):
+            # gaps around the one-hour limit, so sessions chain across midnights and split often
+            t = t + dt.timedelta(seconds=rnd.choice([60, 1800, 3600, 3601, 7200, 30000]))
+            rows.append((k, i, t))
+    rows.append((0, 999, rows[5][2]))  # a tie on time, ordered by the id
+    df = spark.createDataFrame(rows, "k int, id int, ts timestamp")
+    a = {(r["k"], r["id"]): r["session_no"] for r in ev.sessionise(df, ["k"], "ts", 3600, ["id"]).collect()}
+    b = {(r["k"], r["id"]): r["session_no"] for r in ev.sessionise_split(df, ["k"], "ts", 3600, ["id"]).collect()}
+    assert a == b and max(a.values()) > 20
