@@ -209,8 +209,12 @@ FROM f LEFT JOIN r USING (candidate_id)"""
 
 
 def candidate_active_streaks(spark: SparkSession, root: str) -> DataFrame:
-    """Runs of consecutive active days per candidate, with length and event count."""
-    e = distinct_events_by(_events(spark, root), "candidate_id")
+    """Runs of consecutive active days per candidate, with length and event count.
+
+    Events are deduplicated by event id and counted per (candidate, day) with
+    map-side combine, so the island window sees one row per active day.
+    """
+    e = distinct_events(_events(spark, root))
     daily = e.groupBy("candidate_id", F.to_date("event_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("_n"))
     out = ev.islands(daily, ["candidate_id"], "day", "_n")
     return out.select(
