@@ -200,8 +200,8 @@ PERIODIC_SNAPSHOT_POSTINGS_SQL = f"""WITH ch AS (SELECT * FROM posting_changes),
 d AS (SELECT CAST(last_day(make_date(2024, m, 1)) AS DATE) AS snapshot_date FROM range(1, 13) t(m)),
 sp AS (SELECT *, lead(changed_at) OVER (PARTITION BY job_id ORDER BY changed_at, source_lsn) AS until FROM st)
 SELECT d.snapshot_date, sp.job_id, sp.job_title_short, sp.salary_year_avg, sp.job_location, sp.job_work_from_home
-FROM sp JOIN d ON sp.changed_at < CAST(d.snapshot_date + 1 AS TIMESTAMPTZ)
-  AND (sp.until IS NULL OR sp.until >= CAST(d.snapshot_date + 1 AS TIMESTAMPTZ))
+FROM sp JOIN d ON sp.changed_at < timezone('UTC', CAST(d.snapshot_date + 1 AS TIMESTAMP))
+  AND (sp.until IS NULL OR sp.until >= timezone('UTC', CAST(d.snapshot_date + 1 AS TIMESTAMP)))
 WHERE sp.live"""
 
 

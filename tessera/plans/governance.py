@@ -145,7 +145,7 @@ s AS (SELECT count(salary_year_avg) / count(*) AS completeness,
         count(DISTINCT job_id) / count(*) AS uniqueness,
         count(*) FILTER (WHERE known AND company_id IS NOT NULL) / nullif(count(company_id), 0) AS consistency,
         count(*) FILTER (WHERE job_posted_date IS NOT NULL
-            AND epoch_us(load_timestamp) - epoch_us(CAST(job_posted_date AS TIMESTAMPTZ)) <= 86400000000) / nullif(count(job_posted_date), 0) AS timeliness
+            AND epoch_us(load_timestamp) - epoch_us(timezone('UTC', CAST(job_posted_date AS TIMESTAMP))) <= 86400000000) / nullif(count(job_posted_date), 0) AS timeliness
       FROM p),
 l AS (SELECT 'completeness' AS dimension, completeness AS score, 0.3 AS threshold FROM s
       UNION ALL SELECT 'validity', validity, 0.95 FROM s UNION ALL SELECT 'uniqueness', uniqueness, 0.9 FROM s
