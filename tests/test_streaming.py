@@ -73,3 +73,32 @@ def test_session_windows_merge_at_exact_gap(spark):
     df = spark.createDataFrame(rows, "candidate_id int, event_timestamp timestamp")
     out = so.sessions(df, "event_timestamp", "6 hours", ["candidate_id"], [F.count(F.lit(1)).alias("n")]).orderBy("w.start").collect()
     assert [r["n"] for r in out] == [2, 1]
+
+
+def test_update_mode_sinks_equal_batch_over_many_batches(spark, root):
+    from tessera.streaming.runner import batch_folder_sink, latest_rows
+
+    folder = _split_log(spark, root)
+    src = TableStream(spark, f"{folder}/*", "stream_tests", streams.EVENT_TIMES, max_files_per_trigger=1)
+    agg = so.tumbling(src.frame(False), "event_timestamp", "1 hour", ["event_type"],
+                      [F.count(F.lit(1)).alias("events"), so.distinct_count("candidate_id").alias("candidates")])
+    sink, ck = fresh_path(spark, "stream_tests", "sink"), fresh_path(spark, "stream_tests", "ck")
+    drain(agg, ck, mode="update", foreach=batch_folder_sink(sink, streams._hourly_shape))
+    drain(agg, ck, mode="update", foreach=batch_folder_sink(sink, streams._hourly_shape))
+    assert spark.read.parquet(sink).select("batch").distinct().count() == 4
+    got = latest_rows(spark, sink, ["window_start", "event_type"])
+    e = Tables(spark, root).candidate_events
+    want = e.groupBy(F.window("event_timestamp", "1 hour").start.alias("window_start"), "event_type").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("candidate_id").alias("candidates"))
+    cols = ["window_start", "event_type", "events", "candidates"]
+    assert bag(got.select(*cols).collect()) == bag(want.select(*cols).collect())
+
+
+def test_intake_report_bounds_each_batch(spark, root):
+    folder = _split_log(spark, root)
+    src = TableStream(spark, f"{folder}/*", "stream_tests", streams.EVENT_TIMES, max_files_per_trigger=1)
+    total = Tables(spark, root).candidate_events.count()
+    rep = streams.intake_report(spark, src, "stream_tests", limit_rows=total // 3).orderBy("batch_id").collect()
+    assert len(rep) == 4 and sum(r["rows"] for r in rep) == total
+    assert [r["backlog_rows"] for r in rep][0] == total
+    assert [r["pause"] for r in rep] == [True, True, False, False]
