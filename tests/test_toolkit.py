@@ -236,3 +236,18 @@ def test_grouped_running_totals_across_partitions(spark):
         for i, k in enumerate(ks, start=1):
             run += vals[k]
             assert got[(g, k)] == (run, i)
+
+
+def test_bucketed_tables_join_without_shuffle(spark, root, tmp_path):
+    from tessera.plans.common import current_postings
+    from tessera.sources.files import write_bucketed
+    from tessera.sources.tables import Tables
+
+    t = Tables(spark, root)
+    write_bucketed(current_postings(t.job_postings).select("job_id", "job_title_short"), "bucketed_postings", "job_id", 8, str(tmp_path / "p"))
+    write_bucketed(t.job_skills.select("job_id", "skill_id"), "bucketed_job_skills", "job_id", 8, str(tmp_path / "s"))
+    joined = spark.table("bucketed_postings").join(spark.table("bucketed_job_skills"), "job_id")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
+    plain = current_postings(t.job_postings).select("job_id").join(t.job_skills.select("job_id"), "job_id")
+    assert joined.count() == plain.count()
