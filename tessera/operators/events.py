@@ -89,23 +89,26 @@ def next_day_retention(df: DataFrame, entity: str, day: str) -> DataFrame:
 
 
 def strict_funnel(df: DataFrame, pair: Sequence[str], ts: str, kind: str, steps: Sequence[str]) -> DataFrame:
-    """Per pair, the highest funnel step reached with strictly increasing times.
-
-    One window sorted by time per pair marks, for each row, whether the
-    previous step was reached strictly earlier (frame ending one microsecond
-    before the row); other events may intervene.  No pairs of events are formed.
+    """Per pair, which funnel steps were reached at strictly increasing times.
+
+    Step 1 is reached at the pair's first step-1 event; step k at the first
+    step-k event strictly after the time step k-1 was reached (other events
+    may come between).  Each step is a minimum per pair (combined map-side)
+    and a join of the next step's rows to one row per pair, so a pair with
+    very many events is split by AQE rather than sorted in one task; no
+    pairs of events are formed.
     """
-    t = F.unix_micros(F.col(ts))
-    base = df.where(F.col(kind).isin(list(steps))).withColumn("_t", t)
-    w = Window.partitionBy(*pair).orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    reached = base.withColumn("_s1", F.col(kind) == steps[0])
-    prev = "_s1"
+    keys = list(pair)
+    rows = df.where(F.col(kind).isin(list(steps))).select(*keys, kind, ts)
+    reached = rows.where(F.col(kind) == steps[0]).groupBy(*keys).agg(F.min(ts).alias("_t1"))
+    out = reached
+    prev = reached
     for i, step in enumerate(steps[1:], start=2):
-        earlier = F.max(F.when(F.col(prev), F.lit(1))).over(w)
-        reached = reached.withColumn(f"_s{i}", (F.col(kind) == step) & earlier.isNotNull())
-        prev = f"_s{i}"
-    flags = [F.max(F.col(f"_s{i}").cast("int")).alias(f"step{i}") for i in range(1, len(steps) + 1)]
-    return reached.groupBy(*pair).agg(*flags)
+        nxt = rows.where(F.col(kind) == step).join(prev, keys).where(F.col(ts) > F.col(f"_t{i - 1}"))
+        prev = nxt.groupBy(*keys).agg(F.min(ts).alias(f"_t{i}"))
+        out = out.join(prev, keys, "left")
+    flags = [F.col(f"_t{i}").isNotNull().cast("int").alias(f"step{i}") for i in range(1, len(steps) + 1)]
+    return out.select(*keys, *flags)
 
 
 def generate_series(spark, start, stop, step: str | int = 1, name: str = "value") -> DataFrame:
