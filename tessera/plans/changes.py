@@ -382,8 +382,10 @@ def table_diff(old: DataFrame, new: DataFrame, key: str, cols: list[str]) -> Dat
 
 
 def postings_version_diff(spark: SparkSession, root: str, t1: str = "2024-06-30 00:00:00", t2: str = "2024-12-31 00:00:00") -> DataFrame:
-    """Rows added, removed and changed between the postings versions at ``t1`` and ``t2``."""
+    """Rows added, removed and changed between the postings versions at ``t1`` and ``t2``;
+    the version at ``t1`` is also restored as a new copy."""
     p = Tables(spark, root).job_postings
+    restore_version(spark, p, t1)
     d = table_diff(version_at(p, t1), version_at(p, t2), "job_id", DIFF_COLUMNS)
     return d.select(
         "job_id", "change_type", F.col("_o_salary_year_avg").alias("old_salary"), F.col("_n_salary_year_avg").alias("new_salary"),

@@ -17,6 +17,7 @@ from tessera.operators import events as ev
 from tessera.operators.joins import salted_join
 from tessera.plans.common import current_postings, distinct_events, distinct_events_by
 from tessera.session import fresh_path
+from tessera.sources.files import write_report
 from tessera.sources.tables import Tables
 
 FEATURES = ("views_7d", "apply_rate_7d", "salary_zscore", "company_rating")
@@ -234,18 +235,27 @@ MILESTONES = {"first_view": "view", "first_apply": "apply", "first_interview": "
 
 
 def application_milestones(spark: SparkSession, root: str) -> DataFrame:
-    """Accumulating snapshot per (candidate, posting): milestone dates and the lags between them."""
+    """Accumulating snapshot per (candidate, posting): milestone dates and the lags between them.
+
+    The snapshot is written as a table and the median days to hire is
+    reported from it.
+    """
     e = _events(spark, root).where(F.col("job_id").isNotNull())
     day = F.to_date("event_timestamp")
     out = e.groupBy("candidate_id", "job_id").agg(
         *[F.min(F.when(F.col("event_type") == t, day)).alias(n) for n, t in MILESTONES.items()],
         F.max(F.col("event_type") == "withdraw").alias("withdrawn"),
     )
-    return out.select(
+    snapshot = out.select(
         "candidate_id", "job_id", *MILESTONES,
         F.datediff("first_apply", "first_view").cast("int").alias("days_to_apply"),
         F.datediff("hire_date", "first_apply").cast("int").alias("days_to_hire"), "withdrawn",
     )
+    path = fresh_path(spark, "application_milestones", "snapshot")
+    snapshot.write.parquet(path)
+    stored = spark.read.parquet(path)
+    write_report(spark, "application_milestones", "median_days_to_hire", median_days_to_hire(stored))
+    return stored
 
 
 def median_days_to_hire(milestones: DataFrame) -> DataFrame:
@@ -505,9 +515,13 @@ def offset_lag(events: DataFrame, committed: DataFrame) -> tuple[DataFrame, Data
 
 
 def stream_offset_lag(spark: SparkSession, root: str, committed: Sequence[tuple[int, int]] = DEFAULT_COMMITTED) -> DataFrame:
-    """Consumer lag per log partition against committed offsets."""
+    """Consumer lag per log partition against committed offsets; processing resumes from the
+    pending rows only, which are written partitioned by log partition."""
     c = spark.createDataFrame(list(committed), "stream_partition int, committed_offset bigint")
-    return offset_lag(_events(spark, root), c)[0]
+    lag, pending = offset_lag(_events(spark, root), c)
+    resumed = fresh_path(spark, "stream_offset_lag", "resumed_rows")
+    pending.drop("committed_offset").write.partitionBy("stream_partition").parquet(resumed)
+    return lag
 
 
 STREAM_OFFSET_LAG_SQL = """WITH c AS (SELECT * FROM (VALUES (0, 1000), (1, 500)) t(stream_partition, committed_offset)),

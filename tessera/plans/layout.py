@@ -75,6 +75,7 @@ def retention_tiers(
     tier = F.when(d.isNull(), "archive").when(age < hot_days, "hot").when(age < cool_days, "cool").otherwise("archive")
     path = fresh_path(spark, "retention_tiers", "postings")
     kept.withColumn("tier", tier).write.partitionBy("tier").parquet(path)
+    files.write_report(spark, "retention_tiers", "deleted_rows", retention_deleted_rows(spark, root, cutoff))
     return spark.read.parquet(path).select("job_id", "load_timestamp", "job_posted_date", "tier")
 
 

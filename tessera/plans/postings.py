@@ -775,8 +775,13 @@ def skills_bridge(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 
 def skills_bridge_from_nested(spark: SparkSession, root: str) -> DataFrame:
-    """Unique posting-to-skill bridge from the nested list, with the highest listed proficiency."""
-    return skills_bridge(spark, root)[0]
+    """Unique posting-to-skill bridge from the nested list, with the highest listed proficiency;
+    the number of listed names matching no skill is reported."""
+    from tessera.sources.files import write_report
+
+    bridge, unmatched = skills_bridge(spark, root)
+    write_report(spark, "skills_bridge_from_nested", "unmatched_names", unmatched)
+    return bridge
 
 
 def company_tops(spark: SparkSession, companies: DataFrame, max_steps: int = 1000) -> DataFrame:
