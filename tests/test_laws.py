@@ -164,3 +164,26 @@ def test_scan_pushdown_and_no_python_udfs(spark, root):
         text = job(spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text
+
+
+def test_lambda_view_equals_full_recount_for_any_cutoff(spark, root):
+    a = events.lambda_serving_counts(spark, root, "2024-03-15").drop("layer")
+    b = events.lambda_serving_counts(spark, root, "2024-11-01").drop("layer")
+    assert bag(a.collect()) == bag(b.collect())
+
+
+def test_sketch_merge_ignores_grouping(spark, root):
+    from tessera.operators import aggregates as agg
+
+    daily = events.daily_reach_sketches(Tables(spark, root).candidate_events).cache()
+    month = daily.withColumn("month", F.trunc("day", "month"))
+    direct = month.groupBy("event_type", "month").agg(agg.merged_estimate("sketch").alias("e"))
+    halves = month.groupBy("event_type", "month", (F.dayofmonth("day") > 15).alias("h")).agg(F.hll_union_agg("sketch", True).alias("sketch"))
+    two_step = halves.groupBy("event_type", "month").agg(agg.merged_estimate("sketch").alias("e"))
+    assert bag(direct.collect()) == bag(two_step.collect())
+
+
+def test_metrics_replay_is_idempotent(spark, root):
+    first = events.event_metrics_replay(spark, root, "2024-06-01")
+    again = events.event_metrics_replay(spark, root, "2024-06-01")
+    assert bag(first.collect()) == bag(again.collect())
