@@ -183,3 +183,26 @@ def sessionise_split(
     out = local.join(buckets, [*by, "_bucket"])
     number = (F.col("_offset") + F.col("_local") - F.col("_cont")).cast("int")
     return out.withColumn(name, number).drop("_bucket", "_start", "_local", "_cont", "_offset")
+
+
+def next_value_split(
+    df: DataFrame, by: Sequence[str], ts: str, tiebreak: Sequence[str], value: str, name: str, bucket: str = "day"
+) -> DataFrame:
+    """``lead(value)`` per entity in (ts, tiebreak) order, computed inside time buckets.
+
+    Each (entity, bucket) is ordered on its own; the last row of a bucket
+    takes the first value of the entity's next non-empty bucket, found on a
+    table with one row per (entity, bucket).  One entity with a large share
+    of the rows is therefore spread over its buckets.
+    """
+    keyed = df.withColumn("_bucket", F.date_trunc(bucket, F.col(ts)))
+    order = [F.col(ts), *[F.col(c) for c in tiebreak]]
+    w = Window.partitionBy(*by, "_bucket").orderBy(*order)
+    local = keyed.withColumn("_lead", F.lead(value).over(w)).withColumn("_last", F.lead(F.lit(1)).over(w).isNull())
+    firsts = keyed.groupBy(*by, "_bucket").agg(F.min_by(F.col(value), F.struct(*order)).alias("_first"))
+    bw = Window.partitionBy(*by).orderBy("_bucket")
+    nexts = firsts.select(*by, "_bucket", F.lead("_first").over(bw).alias("_next_first"))
+    out = local.join(nexts, [*by, "_bucket"])
+    return out.withColumn(name, F.when(F.col("_last"), F.col("_next_first")).otherwise(F.col("_lead"))).drop(
+        "_bucket", "_lead", "_last", "_next_first"
+    )

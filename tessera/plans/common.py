@@ -28,16 +28,6 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["event_id"])
 
 
-def distinct_events_by(events: DataFrame, key: str) -> DataFrame:
-    """One row per event_id, laid out by ``key`` for the per-``key`` work that follows.
-
-    Copies of an event are identical, so they share ``key``: after one shuffle
-    on ``key`` the deduplication, per-key aggregates and per-key windows all
-    reuse that partitioning instead of shuffling again.
-    """
-    return events.repartition(key).dropDuplicates([key, "event_id"])
-
-
 def utc_date(col: str):
     """Calendar date of a timestamp in the (pinned) UTC session zone."""
     return F.to_date(F.col(col))

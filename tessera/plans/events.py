@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import aggregates as agg
 from tessera.operators import events as ev
 from tessera.operators.joins import salted_join
-from tessera.plans.common import current_postings, distinct_events, distinct_events_by
+from tessera.plans.common import current_postings, distinct_events
 from tessera.session import fresh_path
 from tessera.sources.files import write_report
 from tessera.sources.tables import Tables
@@ -572,14 +572,14 @@ SELECT * FROM t WHERE applications = (SELECT max(applications) FROM t)"""
 def application_title_moves(spark: SparkSession, root: str) -> DataFrame:
     """Title-to-title moves: for each candidate's application, the title of their next application.
 
-    Built from the event log joined to current postings; each candidate's
-    applications are ordered in a window partitioned by candidate.
+    Built from the event log joined to current postings; the next application
+    is found per (candidate, day) and stitched across days.
     """
     t = Tables(spark, root)
-    apps = distinct_events_by(t.candidate_events.where((F.col("event_type") == "apply") & F.col("job_id").isNotNull()), "candidate_id")
+    apps = distinct_events(t.candidate_events.where((F.col("event_type") == "apply") & F.col("job_id").isNotNull()))
     titled = apps.join(current_postings(t.job_postings).select("job_id", "job_title_short"), "job_id")
-    w = Window.partitionBy("candidate_id").orderBy("event_timestamp", "event_id")
-    moves = titled.select(F.col("job_title_short").alias("from_title"), F.lead("job_title_short").over(w).alias("to_title"))
+    nxt = ev.next_value_split(titled, ["candidate_id"], "event_timestamp", ["event_id"], "job_title_short", "to_title")
+    moves = nxt.select(F.col("job_title_short").alias("from_title"), "to_title")
     return moves.where(F.col("to_title").isNotNull())
 
 

@@ -245,3 +245,14 @@ def test_split_sessions_equal_single_window_sessions(spark):
     a = {(r["k"], r["id"]): r["session_no"] for r in ev.sessionise(df, ["k"], "ts", 3600, ["id"]).collect()}
     b = {(r["k"], r["id"]): r["session_no"] for r in ev.sessionise_split(df, ["k"], "ts", 3600, ["id"]).collect()}
     assert a == b and max(a.values()) > 20
+
+
+def test_next_value_split_equals_lead(spark):
+    from pyspark.sql import Window
+
+    base = dt.datetime(2024, 1, 1, 23, 0)
+    rows = [(k, i, base + dt.timedelta(minutes=37 * i * (k + 1)), f"v{(i * 7 + k) % 5}") for k in range(3) for i in range(200)]
+    df = spark.createDataFrame(rows, "k int, id int, ts timestamp, v string")
+    want = {(r["k"], r["id"]): r["n"] for r in df.withColumn("n", F.lead("v").over(Window.partitionBy("k").orderBy("ts", "id"))).collect()}
+    got = {(r["k"], r["id"]): r["n"] for r in ev.next_value_split(df, ["k"], "ts", ["id"], "v", "n").collect()}
+    assert got == want
