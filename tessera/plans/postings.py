@@ -445,7 +445,7 @@ def default_anchor_jobs(cur: DataFrame, n: int = 3) -> DataFrame:
 def salary_peer_matches(spark: SparkSession, root: str, anchors: Sequence[int] | None = None, tolerance: float = 0.15) -> DataFrame:
     """Other postings of an anchor's title paid within +-``tolerance`` of it.
 
-    The anchor list is small by contract and broadcast; the fact side is read
+    The anchors are a caller-given handful and are broadcast; the fact side is read
     once and joined on title with a salary-range residual.
     """
     cur = _current(spark, root)
