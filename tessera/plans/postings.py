@@ -961,8 +961,8 @@ m AS (SELECT job_title_short, CAST(date_trunc('month', job_posted_date) AS DATE)
       FROM cur WHERE salary_year_avg IS NOT NULL AND job_posted_date IS NOT NULL GROUP BY ALL),
 l AS (SELECT *, lag(avg_salary) OVER (PARTITION BY job_title_short ORDER BY month) AS prev_avg FROM m)
 SELECT job_title_short, month, avg_salary, prev_avg, CAST(avg_salary - prev_avg AS DECIMAL(12,2)) AS change,
-  CAST(round(100 * CAST(avg_salary - prev_avg AS DOUBLE) / CAST(prev_avg AS DOUBLE), 2) AS DECIMAL(10,2)) AS pct_change
-FROM l"""
+  CASE WHEN prev_avg <> 0 THEN CAST(CAST(sign(c) * sign(p) * ((2 * abs(10000 * c) + abs(p)) // (2 * abs(p))) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(10,2)) END AS pct_change
+FROM (SELECT *, CAST((avg_salary - prev_avg) * 100 AS HUGEINT) AS c, CAST(prev_avg * 100 AS HUGEINT) AS p FROM l)"""
 
 
 BENEFITS_EXPLODE_COUNTS_SQL = f"""WITH {CURRENT_CTE},
