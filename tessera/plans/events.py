@@ -191,7 +191,7 @@ a AS (SELECT f.cohort_month, CAST(datediff('month', f.cohort_month, m.m) AS INTE
       FROM m JOIN f USING (candidate_id) GROUP BY ALL),
 g AS (SELECT cohort_month, cohort_size, CAST(unnest(range(0, 7)) AS INTEGER) AS months_since FROM sz)
 SELECT g.cohort_month, g.months_since, g.cohort_size, CAST(coalesce(a.active, 0) AS BIGINT) AS active,
-       CAST(round(100.0 * CAST(coalesce(a.active, 0) AS DECIMAL(20,4)) / g.cohort_size, 2) AS DECIMAL(5,2)) AS retention_pct
+       CAST(CAST((20000 * coalesce(a.active, 0) + g.cohort_size) // (2 * g.cohort_size) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(5,2)) AS retention_pct
 FROM g LEFT JOIN a USING (cohort_month, months_since)"""
 
 
@@ -205,7 +205,7 @@ NEXT_DAY_RETURN_RATE_SQL = f"""WITH d AS (SELECT DISTINCT candidate_id, {UTC_DAY
 f AS (SELECT candidate_id, min(day) AS first FROM d GROUP BY 1),
 r AS (SELECT DISTINCT f.candidate_id FROM f JOIN d ON d.candidate_id = f.candidate_id AND d.day = f.first + 1)
 SELECT count(*) AS candidates, count(r.candidate_id) AS returned,
-       CAST(round(CAST(count(r.candidate_id) AS DECIMAL(20,4)) / count(*), 2) AS DECIMAL(3,2)) AS fraction
+       CAST(CAST((200 * count(r.candidate_id) + count(*)) // (2 * count(*)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(3,2)) AS fraction
 FROM f LEFT JOIN r USING (candidate_id)"""
 
 
