@@ -102,3 +102,11 @@ def test_intake_report_bounds_each_batch(spark, root):
     assert len(rep) == 4 and sum(r["rows"] for r in rep) == total
     assert [r["backlog_rows"] for r in rep][0] == total
     assert [r["pause"] for r in rep] == [True, True, False, False]
+
+
+def test_bounded_state_windows_equal_unbounded(spark, root):
+    unbounded = streams.event_hourly_tumbling(spark, root)
+    bounded = streams.event_hourly_tumbling(spark, root, max_files_per_trigger=None, lateness="30 days")
+    assert bag(bounded.select(*unbounded.columns).collect()) == bag(unbounded.collect())
+    week = streams.event_sliding_week(spark, root, lateness="30 days")
+    assert bag(week.collect()) == bag(streams.event_sliding_week(spark, root).select(*week.columns).collect())
