@@ -37,14 +37,18 @@ def glob_of(root: str, name: str) -> str:
 class TableStream:
     """A table read as a stream, with an end-of-input control folder."""
 
-    def __init__(self, spark: SparkSession, path: str, job: str, time_cols: Sequence[str], max_files_per_trigger: int | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, job: str, time_cols: Sequence[str], max_files_per_trigger: int | None = None,
+        control: str | None = None,
+    ):
         ensure_utc(spark)
         self.spark = spark
         self.path = path
         self.time_cols = list(time_cols)
         self.schema = spark.read.parquet(path).schema
-        self.control = fresh_path(spark, job, "control")
-        spark.createDataFrame([], self.schema).write.parquet(self.control)
+        self.control = control or fresh_path(spark, job, "control")
+        if not _exists(spark, self.control):
+            spark.createDataFrame([], self.schema).write.parquet(self.control)
         self.max_files = max_files_per_trigger
 
     def _reader(self):
@@ -65,6 +69,18 @@ class TableStream:
         self.spark.createDataFrame([row], self.schema).write.mode("append").parquet(self.control)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def stream_location(spark: SparkSession, job: str, part: str, state_dir: str | None) -> str:
+    """Where a stream job keeps one of its folders: under ``state_dir`` when the caller gives one
+    (so a rerun resumes from the same checkpoint and sink), else a fresh folder for this run."""
+    return f"{state_dir.rstrip('/')}/{part}" if state_dir else fresh_path(spark, job, part)
+
+
 def real_rows(event_time: str, condition: Column | None = None) -> Column:
     """Filter that drops the end-of-input marker (and applies ``condition``).
 

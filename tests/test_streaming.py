@@ -110,3 +110,14 @@ def test_bounded_state_windows_equal_unbounded(spark, root):
     assert bag(bounded.select(*unbounded.columns).collect()) == bag(unbounded.collect())
     week = streams.event_sliding_week(spark, root, lateness="30 days")
     assert bag(week.collect()) == bag(streams.event_sliding_week(spark, root).select(*week.columns).collect())
+
+
+def test_rerun_with_state_dir_resumes_without_duplicates(spark, root, tmp_path):
+    state = str(tmp_path / "dedup_state")
+    first = streams.event_stream_dedup(spark, root, state_dir=state).count()
+    again = streams.event_stream_dedup(spark, root, state_dir=state)
+    assert again.count() == first == again.select("event_id").distinct().count()
+    daily_state = str(tmp_path / "daily_state")
+    a = bag(streams.event_daily_watermarked(spark, root, state_dir=daily_state).collect())
+    b = bag(streams.event_daily_watermarked(spark, root, state_dir=daily_state).collect())
+    assert a == b and len(a) > 0
