@@ -23,6 +23,10 @@ def postings_partitioned_layout(
 ) -> DataFrame:
     """Postings rewritten as year/month partitions with sorted, target-sized files; returns the partition inventory.
 
+    The file count comes from the input size over ``target_bytes`` and rows
+    are range-partitioned on (year, month, company_id, job_id), so every
+    partition gets a few large sorted files and no small files are produced
+    (``sources.files.compact`` rewrites an existing layout the same way).
     The read-back is checked to hold the same bag of rows, and a one-month
     filter is checked to read that partition only.
     """

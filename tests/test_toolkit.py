@@ -251,3 +251,22 @@ def test_bucketed_tables_join_without_shuffle(spark, root, tmp_path):
     assert "Exchange hashpartitioning" not in plan
     plain = current_postings(t.job_postings).select("job_id").join(t.job_skills.select("job_id"), "job_id")
     assert joined.count() == plain.count()
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, root, tmp_path):
+    from tessera.plans.changes import dataset_fingerprint
+    from tessera.sources.files import compact
+    from tessera.sources.tables import Tables
+
+    p = Tables(spark, root).job_postings.withColumn("month", F.month("job_posted_date"))
+    small = str(tmp_path / "small")
+    p.repartition(16).write.partitionBy("month").parquet(small)
+    before = spark.read.parquet(small)
+    n_before = before.select(F.col("_metadata.file_path")).distinct().count()
+    big = str(tmp_path / "compacted")
+    compact(spark, small, big, ["month"], ["job_id"], 64 * 1024 * 1024)
+    after = spark.read.parquet(big)
+    n_after = after.select(F.col("_metadata.file_path")).distinct().count()
+    assert n_after < n_before
+    cols = [c for c in before.columns]
+    assert dataset_fingerprint(before.select(*cols)).first() == dataset_fingerprint(after.select(*cols)).first()
