@@ -63,16 +63,24 @@ def monthly_reach_sketch_rollup(spark: SparkSession, root: str) -> DataFrame:
     return stored.groupBy("event_type", F.trunc("day", "month").alias("month")).agg(agg.merged_estimate("sketch").alias("candidates_est"))
 
 
+def key_counts(spark: SparkSession, events: DataFrame, key: str, job: str) -> DataFrame:
+    """Rows per key value (NULL included as its own row), combined map-side and stored once,
+    so totals, medians and top keys are read from one row per key instead of rescanning events."""
+    path = fresh_path(spark, job, "key_counts")
+    events.groupBy(key).agg(F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def heavy_hitter_jobs_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Postings with at least ``share`` of all posting events.
 
-    Counts are combined map-side, so the shuffle carries one row per task and
-    posting; the reported count is exact, which satisfies the estimate bounds.
+    Counts are combined map-side and stored once (one row per posting); the
+    reported count is exact, which satisfies the estimate bounds.
     """
-    e = _events(spark, root).where(F.col("job_id").isNotNull())
-    counts = e.groupBy("job_id").agg(F.count(F.lit(1)).alias("events_est"))
-    total = e.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(F.broadcast(total), how="inner").where(F.col("events_est") >= F.col("_n") * share).select("job_id", "events_est")
+    counts = key_counts(spark, _events(spark, root), "job_id", "heavy_hitter_jobs_approx").where(F.col("job_id").isNotNull())
+    total = counts.agg(F.sum("rows").alias("_n"))
+    hot = counts.join(F.broadcast(total), how="inner").where(F.col("rows") >= F.col("_n") * share)
+    return hot.select("job_id", F.col("rows").alias("events_est"))
 
 
 HEAVY_HITTER_JOBS_APPROX_SQL = """WITH c AS (SELECT job_id, count(*) AS events_est FROM candidate_events WHERE job_id IS NOT NULL GROUP BY 1)
@@ -449,11 +457,11 @@ ORDER BY event_timestamp DESC, event_id DESC LIMIT 10000"""
 
 
 def key_skew_report(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """Heaviest join keys of the event table against the median key."""
-    e = _events(spark, root)
-    counts = e.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.count(F.lit(1)).alias("rows"))
+    """Heaviest join keys of the event table against the median key (one scan of the events)."""
+    all_counts = key_counts(spark, _events(spark, root), "job_id", "key_skew_report")
+    counts = all_counts.where(F.col("job_id").isNotNull())
     med = agg.exact_quantiles(counts, [], "rows", {"_med": (0.5, "cont")}).select("_med")
-    stats = med.join(F.broadcast(e.agg(F.count(F.lit(1)).alias("_total"))), how="inner")
+    stats = med.join(F.broadcast(all_counts.agg(F.sum("rows").alias("_total"))), how="inner")
     top = counts.orderBy(F.col("rows").desc(), "job_id").limit(k)
     return top.join(F.broadcast(stats), how="inner").select(
         "job_id", "rows", (F.col("rows") / F.col("_total")).alias("share"), (F.col("rows") / F.col("_med")).alias("ratio_to_median")
