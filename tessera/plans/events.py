@@ -481,7 +481,7 @@ def daily_volume_drift(spark: SparkSession, root: str) -> DataFrame:
     d = e.select(F.to_date("received_at").alias("day"), delay.alias("_d"))
     daily = agg.exact_quantiles(d, ["day"], "_d", {"median_delay_s": (0.5, "cont"), "p95_delay_s": (0.95, "disc")})
     daily = daily.withColumnRenamed("n", "events")
-    bounds = d.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
+    bounds = daily.agg(F.min("day").alias("_lo"), F.max("day").alias("_hi"))
     spine = bounds.select(F.explode(F.sequence("_lo", "_hi")).alias("day"))
     full = spine.join(daily, "day", "left").withColumn("events", F.coalesce("events", F.lit(0)).cast("bigint"))
     prev = full.select(F.date_add("day", 1).alias("day"), F.col("events").alias("_prev"))

@@ -198,7 +198,7 @@ def daily_postings_spine(spark: SparkSession, root: str) -> DataFrame:
     counts = cur.groupBy(F.col("job_posted_date").alias("date"), "job_title_short").agg(
         F.count(F.lit(1)).alias("postings"), F.count("salary_year_avg").alias("salaried")
     )
-    bounds = cur.agg(F.min("job_posted_date").alias("_lo"), F.max("job_posted_date").alias("_hi"))
+    bounds = counts.agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     titles = _current(spark, root).select("job_title_short").distinct()
     grid = titles.join(F.broadcast(bounds), how="inner").select(
         F.explode(F.sequence("_lo", "_hi")).alias("date"), "job_title_short"
