@@ -1,0 +1 @@
+"""Generic DataFrame operators: relational, aggregates, windows, events, joins, modelling, quality, search."""
