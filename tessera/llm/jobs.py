@@ -74,9 +74,9 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """
     plain = F.filter("secrets", lambda s: F.size(s["layers"]) == 0)
     joined = lambda found: F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("plain", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     found = secrets.scan_secrets(table(spark, root, "documents")).withColumn("plain", plain)
-    return found.select("doc_id", *counts, F.sha2(joined(F.col("plain")), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(joined(F.col("plain")), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
