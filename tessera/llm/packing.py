@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from tessera.llm.tokens import WordEncoder
+from tessera.llm.tokens import shared_encoder
 from tessera.llm.words import text_slices
 
 Piece = tuple[int, int, int, memoryview]  # doc_id, start and all ids of its document, own ids
@@ -79,7 +79,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = WordEncoder(tokenizer), HarmonicPacker(capacity)
+        encoder, packer = shared_encoder(tokenizer), HarmonicPacker(capacity)
         end, number = end_id.to_bytes(4, "little"), TaskContext.get().partitionId() << 40
 
         def rows(sequences: list[list[Piece]]) -> pa.RecordBatch:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.llm import simple8b
-from tessera.llm.tokens import WordEncoder
+from tessera.llm.tokens import shared_encoder
 from tessera.llm.words import text_slices
 
 
@@ -26,7 +26,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     """
 
     def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, start = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, shard, start = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0
         end = end_id.to_bytes(4, "little")
         for batch in text_slices(batches):
             ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]

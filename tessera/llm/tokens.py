@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
+from functools import cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
@@ -15,41 +18,49 @@ def default_tokenizer() -> str:
 
 
 def _is_letter(char: str) -> bool:
-    return char.isalpha() and char < "ɐ"
+    return char.isalpha() and char < "\u0250"
 
 
 class WordEncoder:
     """Encodes texts piece by piece with a tokenizer that drops white space and never joins across it.
 
-    Its ids for a text are then those of the text's space-separated pieces in turn, so each distinct piece
-    is encoded once and looked up after that. The memory is emptied when it holds ``remember`` pieces.
+    Its ids for a text are then those of the text's space-separated pieces in turn. Pieces are looked up, and so are
+    the stems that they have in common; only new stems go through the tokenizer. Of more than ``remember`` pieces or
+    stems the earlier half stays, which has the frequent ones.
     """
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
         self._remember = remember
-        self._known: dict[str, bytes] = {"": b""}
+        self._pieces: dict[str, bytes] = {}
+        self._stems: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids per text; null counts as empty."""
-        pieces = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > self._remember:
-            self._known = {"": b""}
-        new = set().union(*pieces).difference(self._known)
-        if new:
+        self._pieces, self._stems = self._trimmed(self._pieces), self._trimmed(self._stems)
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        if new := set().union(*split).difference(self._pieces):
             self._learn(new)
-        find = self._known.__getitem__
-        return [b"".join(map(find, words)) for words in pieces]
+        find = self._pieces.__getitem__
+        return [b"".join(map(find, pieces)) for pieces in split]
+
+    def _trimmed(self, known: dict[str, bytes]) -> dict[str, bytes]:
+        return dict(islice(known.items(), self._remember // 2)) if len(known) > self._remember else known
 
     def _learn(self, new: set[str]) -> None:
         """A final stop or comma after a letter is a token of its own, and plain letters have no case."""
         parts = {}
         for piece in new:
-            stem, end = (piece[:-1], piece[-1]) if len(piece) > 1 and piece[-1] in ".," and _is_letter(piece[-2]) else (piece, "")
+            stem, end = (piece[:-1], piece[-1]) if piece[-1:] in (".", ",") and _is_letter(piece[-2:-1]) else (piece, "")
             parts[piece] = (stem.lower() if stem.isascii() and "<|" not in stem else stem, end)
-        unseen = list({x for pair in parts.values() for x in pair}.difference(self._known))
-        found = self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-        ids = {text: b"".join(i.to_bytes(4, "little") for i in one.ids) for text, one in zip(unseen, found)}
-        known = lambda x: ids[x] if x in ids else self._known[x]
-        self._known.update({piece: known(stem) + known(end) for piece, (stem, end) in parts.items()})
+        unseen = list({part for pair in parts.values() for part in pair}.difference(self._stems))
+        for stem, found in zip(unseen, self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            self._stems[stem] = array("I", found.ids).tobytes()
+        self._pieces.update({piece: self._stems[stem] + self._stems[end] for piece, (stem, end) in parts.items()})
+
+
+@cache
+def shared_encoder(path: str) -> WordEncoder:
+    """The process's encoder for a file, so that a worker's later tasks know the words of its earlier ones."""
+    return WordEncoder(path)
