@@ -26,7 +26,8 @@ def mask_digits(col: Column, keep_last: int = 4) -> Column:
 
 
 def normalised(col: Column) -> Column:
-    return F.lower(F.trim(col))
+    """Lower case, without white space of any kind at both ends."""
+    return F.lower(F.regexp_replace(col, r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
 
 
 def token(col: Column, secret: str) -> Column:

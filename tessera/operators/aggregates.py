@@ -6,6 +6,7 @@ combine), so the shuffle carries one row per task and group, never raw rows.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -133,6 +134,15 @@ def exact_mean(col: str | Column) -> Column:
     return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
 
 
+def rounded_ratio(numerator: Column, denominator: Column, places: int = 0) -> Column:
+    """``numerator / denominator`` of non-negative exact numbers, rounded half up once.
+
+    Decimal division keeps few digits, so rounding its result would round twice.
+    """
+    doubled = F.call_function("div", numerator * F.lit(2 * 10**places) + denominator, denominator * F.lit(2))
+    return doubled.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-places))
+
+
 def weighted_average(sum_col: str, weight_col: str) -> Column:
     """Re-aggregated mean from stored numerators and denominators (never an average of averages)."""
     return F.try_divide(F.sum(sum_col).cast("double"), F.sum(weight_col).cast("double"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.aggregates import rounded_ratio
+
 
 def sessionise(
     df: DataFrame, by: Sequence[str], ts: str, gap_seconds: int, tiebreak: Sequence[str] = (), name: str = "session_no"
@@ -70,7 +72,7 @@ def cohort_retention(df: DataFrame, entity: str, ts: str, horizon: int) -> DataF
     out = grid.join(active, ["cohort_month", "months_since"], "left").withColumn(
         "active", F.coalesce(F.col("active"), F.lit(0)).cast("bigint")
     )
-    pct = F.round(F.lit(100).cast("decimal(20,4)") * F.col("active") / F.col("cohort_size"), 2)
+    pct = rounded_ratio(F.lit(100) * F.col("active"), F.col("cohort_size"), 2)
     return out.select(
         "cohort_month", F.col("months_since").cast("int").alias("months_since"), "cohort_size", "active",
         pct.cast("decimal(5,2)").alias("retention_pct"),

@@ -9,6 +9,7 @@ and otherwise keeps a sort-merge join.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,7 +106,7 @@ def walk_tree(
     return reached.withColumnRenamed("_id", node)
 
 
-def reachable(spark: SparkSession, edges: DataFrame, src: str, dst: str, start: str, max_hops: int = 1000) -> DataFrame:
+def reachable(spark: SparkSession, edges: DataFrame, src: str, dst: str, start: str) -> DataFrame:
     """Nodes reachable from ``start`` along ``src -> dst`` edges with the fewest hops.
 
     Breadth-first frontier joins; visited nodes are never expanded again, so
@@ -114,10 +115,10 @@ def reachable(spark: SparkSession, edges: DataFrame, src: str, dst: str, start:
     e = edges.select(F.col(src).alias("_s"), F.col(dst).alias("_d")).where(F.col("_s") != F.col("_d")).distinct().cache()
     visited = spark.createDataFrame([(start, 0)], "node string, hops int")
     frontier = visited
-    for hop in range(1, max_hops + 1):
+    for hop in itertools.count(1):
         nxt = frontier.join(e, frontier["node"] == e["_s"]).select(F.col("_d").alias("node")).distinct()
         nxt = nxt.join(visited.select("node"), "node", "left_anti").withColumn("hops", F.lit(hop))
-        nxt = nxt.checkpoint() if hop % 4 == 0 else nxt.cache()
+        nxt = nxt.checkpoint()  # keeps the plan small on long chains
         if nxt.count() == 0:
             break
         visited = visited.unionByName(nxt)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import work_root
+
 
 def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], col: str, name: str) -> DataFrame:
     w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -46,6 +48,12 @@ def rank_tiers(df: DataFrame, by: Sequence[str], order: Sequence[Column], cuts:
     return df.withColumn(name, expr.otherwise(F.lit(labels[-1])))
 
 
+def _range_partitioned(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows with the number ``_pid`` of their range, stored once: Spark may draw other ranges when it reads again."""
+    work_root(df.sparkSession)
+    return df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+
+
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_no") -> DataFrame:
     """1-based row number under a total ``order`` without a single-task window.
 
@@ -53,7 +61,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
     and shifted by the sizes of the partitions before them (a table with one
     row per partition).  Work stays spread over all tasks at any scale.
     """
-    parted = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    parted = _range_partitioned(df, order)
     local = parted.withColumn("_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
@@ -128,7 +136,7 @@ def grouped_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Col
     the earlier partitions of the same group (one row per partition and
     group) are added as offsets.  ``order`` must be a total order within a group.
     """
-    parted = df.repartitionByRange(*[F.col(c) for c in by], *order).withColumn("_pid", F.spark_partition_id())
+    parted = _range_partitioned(df, [*[F.col(c) for c in by], *order])
     local_w = Window.partitionBy("_pid", *by).orderBy(*order)
     local = parted.withColumns({
         "_lsum": F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),

@@ -9,6 +9,7 @@ two.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,11 +49,11 @@ def company_salary_report(spark: SparkSession, root: str, threshold: float = 120
     t = Tables(spark, root)
     cur = _current(spark, root).where(F.col("company_id").isNotNull() & F.col("salary_year_avg").isNotNull())
     per_company = cur.groupBy("company_id").agg(
-        F.avg("salary_year_avg").alias("_avg"), F.count(F.lit(1)).alias("postings")
-    ).where(F.col("_avg") > F.lit(threshold))
+        F.sum("salary_year_avg").alias("_sum"), F.count(F.lit(1)).alias("postings")
+    ).where(F.col("_sum") > F.lit(Decimal(str(threshold))) * F.col("postings"))
     out = per_company.join(t.companies.select("company_id", F.col("name").alias("company_name")), "company_id")
     return out.select(
-        "company_id", "company_name", F.round("_avg", 0).cast("decimal(12,0)").alias("avg_salary"), "postings"
+        "company_id", "company_name", agg.rounded_ratio(F.col("_sum"), F.col("postings")).cast("decimal(12,0)").alias("avg_salary"), "postings"
     ).orderBy(F.col("avg_salary").desc(), "company_id")
 
 
@@ -426,15 +427,18 @@ def salary_above_title_average(spark: SparkSession, root: str) -> DataFrame:
     window, so no task has to hold a whole title.
     """
     cur = _current(spark, root)
-    means = cur.groupBy("job_title_short").agg(agg.exact_mean("salary_year_avg").alias("title_avg"))
-    out = cur.join(means, "job_title_short").where(F.col("salary_year_avg").cast("double") > F.col("title_avg"))
+    means = cur.groupBy("job_title_short").agg(
+        agg.exact_mean("salary_year_avg").alias("title_avg"), F.sum("salary_year_avg").alias("_sum"), F.count("salary_year_avg").alias("_n")
+    )
+    out = cur.join(means, "job_title_short").where(F.col("salary_year_avg") * F.col("_n") > F.col("_sum"))
     return out.select("job_id", "job_title_short", "salary_year_avg", "title_avg")
 
 
 SALARY_ABOVE_TITLE_AVERAGE_SQL = f"""WITH {CURRENT_CTE},
-m AS (SELECT job_title_short, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS title_avg FROM cur GROUP BY 1)
+m AS (SELECT job_title_short, CAST(sum(salary_year_avg) AS DOUBLE) / nullif(count(salary_year_avg), 0) AS title_avg,
+  sum(salary_year_avg) AS s, count(salary_year_avg) AS n FROM cur GROUP BY 1)
 SELECT c.job_id, c.job_title_short, c.salary_year_avg, m.title_avg
-FROM cur c JOIN m USING (job_title_short) WHERE CAST(c.salary_year_avg AS DOUBLE) > m.title_avg"""
+FROM cur c JOIN m USING (job_title_short) WHERE c.salary_year_avg * m.n > m.s"""
 
 
 def default_anchor_jobs(cur: DataFrame, n: int = 3) -> DataFrame:
@@ -453,8 +457,8 @@ def salary_peer_matches(spark: SparkSession, root: str, anchors: Sequence[int] |
     a = cur.join(ids, "job_id", "left_semi").where(F.col("salary_year_avg").isNotNull()).select(
         F.col("job_id").alias("anchor_job_id"), F.col("job_title_short").alias("_t"), F.col("salary_year_avg").alias("_s")
     )
-    lo = F.col("_s") * F.lit(1 - tolerance).cast("decimal(4,2)")
-    hi = F.col("_s") * F.lit(1 + tolerance).cast("decimal(4,2)")
+    lo = F.col("_s") * F.lit(1 - tolerance).cast("decimal(10,8)")
+    hi = F.col("_s") * F.lit(1 + tolerance).cast("decimal(10,8)")
     cond = (F.col("job_title_short") == F.col("_t")) & (F.col("salary_year_avg") >= lo) & (F.col("salary_year_avg") <= hi) & (
         F.col("job_id") != F.col("anchor_job_id")
     )
@@ -478,12 +482,12 @@ def monthly_salary_change(spark: SparkSession, root: str) -> DataFrame:
     """Month-over-month change of each title's mean salary against its previous month with postings."""
     cur = _current(spark, root).where(F.col("salary_year_avg").isNotNull() & F.col("job_posted_date").isNotNull())
     monthly = cur.groupBy("job_title_short", F.trunc("job_posted_date", "month").alias("month")).agg(
-        F.round(F.avg("salary_year_avg"), 2).cast("decimal(12,2)").alias("avg_salary")
+        agg.rounded_ratio(F.sum("salary_year_avg"), F.count("salary_year_avg"), 2).cast("decimal(12,2)").alias("avg_salary")
     )
     w = Window.partitionBy("job_title_short").orderBy("month")
     out = monthly.withColumn("prev_avg", F.lag("avg_salary").over(w))
     out = out.withColumn("change", (F.col("avg_salary") - F.col("prev_avg")).cast("decimal(12,2)"))
-    pct = F.round(F.col("change") * F.lit(100) / F.col("prev_avg"), 2).cast("decimal(10,2)")
+    pct = (F.signum("change").cast("int") * agg.rounded_ratio(F.abs("change") * F.lit(100), F.col("prev_avg"), 2)).cast("decimal(10,2)")
     return out.withColumn("pct_change", F.when(F.col("prev_avg") != 0, pct))
 
 
@@ -784,7 +788,7 @@ def skills_bridge_from_nested(spark: SparkSession, root: str) -> DataFrame:
     return bridge
 
 
-def company_tops(spark: SparkSession, companies: DataFrame, max_steps: int = 1000) -> DataFrame:
+def company_tops(spark: SparkSession, companies: DataFrame) -> DataFrame:
     """(company_id, top_company_id): follow parents to a root, a missing parent or a loop.
 
     Each step joins the open chains to the parent table once; chains close
@@ -793,7 +797,7 @@ def company_tops(spark: SparkSession, companies: DataFrame, max_steps: int = 100
     par = companies.select(F.col("company_id").alias("_c"), F.col("parent_company_id").alias("_p"))
     state = par.select(F.col("_c").alias("company_id"), F.col("_c").alias("cur"), F.array("_c").alias("seen"))
     done = None
-    for step in range(max_steps):
+    while True:
         nxt = state.join(par, state["cur"] == par["_c"], "left").join(
             par.select(F.col("_c").alias("_known")), F.col("_p") == F.col("_known"), "left"
         )
@@ -801,7 +805,7 @@ def company_tops(spark: SparkSession, companies: DataFrame, max_steps: int = 100
         finished = nxt.where(stop).select("company_id", F.col("cur").alias("top_company_id"))
         done = finished if done is None else done.unionByName(finished)
         state = nxt.where(~stop).select("company_id", F.col("_p").alias("cur"), F.concat("seen", F.array("_p")).alias("seen"))
-        state = state.checkpoint() if step % 4 == 3 else state.cache()
+        state = state.checkpoint()
         if state.isEmpty():
             break
     return done

@@ -83,20 +83,21 @@ def staff_pii_tokenise(spark: SparkSession, root: str, secret: str = "rotate-me"
     """Emails and phones replaced by keyed tokens; a restricted lookup table keeps the way back."""
     e = _staff(spark, root)
     out = e.select("employee_id", "department_name", token(F.col("email"), secret).alias("email_token"), token(F.col("phone"), secret).alias("phone_token"))
-    lookup = e.select(token(F.col("email"), secret).alias("token"), normalised(F.col("email")).alias("value")).unionByName(
-        e.select(token(F.col("phone"), secret).alias("token"), normalised(F.col("phone")).alias("value"))
+    lookup = e.select(token(F.col("email"), secret).alias("token"), F.col("email").alias("value")).unionByName(
+        e.select(token(F.col("phone"), secret).alias("token"), F.col("phone").alias("value"))
     ).where(F.col("token").isNotNull()).distinct()
     path = fresh_path(spark, "staff_pii_tokenise", "restricted_lookup")
-    lookup.write.parquet(path)
-    _restrict(spark, path)
+    _restricted_folder(spark, path)
+    lookup.write.parquet(f"{path}/tokens")
     return out
 
 
-def _restrict(spark: SparkSession, path: str) -> None:
-    """Owner-only permissions on a folder this job wrote."""
+def _restricted_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that only its owner may open, before anything is written to it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(hpath)
     fs.setPermission(hpath, jvm.org.apache.hadoop.fs.permission.FsPermission.valueOf("drwx------"))
 
 
