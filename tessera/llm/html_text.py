@@ -37,6 +37,8 @@ ARTICLES = frozenset(["article", "main"])
 _ENDS = {tag: frozenset(ended.split()) for tag, ended in {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}.items()}
 _SCOPES = frozenset("ul ol dl table select article main section div body".split())
 _WORD = re.compile(r"[a-z]+")
+#: What can hold an article; a dense paragraph stands for the nearest of these around it.
+_HOLDERS = frozenset(["article", "main", "section", "div", "body", "html", ""])
 SMOOTHING = 1.0
 
 
@@ -157,7 +159,7 @@ def main_text(html: str | None) -> str:
             element = element.parent
     whole = int(lengths[dense].sum())
     chosen = next(e for e, n in sorted(held.items(), key=lambda x: (x[1], -_depth(x[0]))) if 10 * n >= 8 * whole)
-    while chosen.article and chosen.parent and chosen.parent.article:
+    while chosen.tag not in _HOLDERS or chosen.article and chosen.parent.article:
         chosen = chosen.parent
     return " ".join(text for text, _, element in lines if text and _inside(element, chosen))
 
