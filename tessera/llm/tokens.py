@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import cache
 from itertools import islice
 
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+#: Words that normalising and splitting leave alone.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+
+
 def default_tokenizer() -> str:
     """The word-level BPE file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -32,9 +38,14 @@ class WordEncoder:
     def __init__(self, path: str, remember: int = 700_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bytes = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
         self._remember = remember
         self._pieces: dict[str, bytes] = {}
         self._stems: dict[str, bytes] = {"": b""}
+        samples = ["a", "word", "unbelievable", "straße", "éà", "señor"]
+        self._direct = self._tokenizer_ids(samples) == {word: self._model_ids(word) for word in samples}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids per text; null counts as empty."""
@@ -45,6 +56,15 @@ class WordEncoder:
         find = self._pieces.__getitem__
         return [b"".join(map(find, pieces)) for pieces in split]
 
+    def _tokenizer_ids(self, stems: list[str]) -> dict[str, bytes]:
+        found = self._tokenizer.encode_batch_fast(stems, add_special_tokens=False)
+        return {stem: array("I", one.ids).tobytes() for stem, one in zip(stems, found)}
+
+    def _model_ids(self, stem: str) -> bytes:
+        """Ids of one word of lower-case letters, without the steps that would leave it as it is."""
+        tokens = self._model.tokenize(stem if stem.isascii() else stem.translate(self._bytes))
+        return array("I", [token.id for token in tokens]).tobytes()
+
     def _trimmed(self, known: dict[str, bytes]) -> dict[str, bytes]:
         return dict(islice(known.items(), self._remember // 2)) if len(known) > self._remember else known
 
@@ -54,9 +74,12 @@ class WordEncoder:
         for piece in new:
             stem, end = (piece[:-1], piece[-1]) if piece[-1:] in (".", ",") and _is_letter(piece[-2:-1]) else (piece, "")
             parts[piece] = (stem.lower() if stem.isascii() and "<|" not in stem else stem, end)
-        unseen = list({part for pair in parts.values() for part in pair}.difference(self._stems))
-        for stem, found in zip(unseen, self._tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self._stems[stem] = array("I", found.ids).tobytes()
+        unseen = {part for pair in parts.values() for part in pair}.difference(self._stems)
+        if self._direct:
+            plain = [stem for stem in unseen if _PLAIN.fullmatch(stem)]
+            self._stems.update(zip(plain, map(self._model_ids, plain)))
+            unseen.difference_update(plain)
+        self._stems.update(self._tokenizer_ids(list(unseen)))
         self._pieces.update({piece: self._stems[stem] + self._stems[end] for piece, (stem, end) in parts.items()})
 
 
