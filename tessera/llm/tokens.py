@@ -14,8 +14,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
-#: Words that normalising and splitting leave alone.
-_PLAIN = re.compile("[a-zß-öø-ÿ]+")
+#: A word of Latin letters and the run of marks after it.
+_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?#*$%&]+)?")
 
 
 def default_tokenizer() -> str:
@@ -23,64 +23,63 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _is_letter(char: str) -> bool:
-    return char.isalpha() and char < "\u0250"
+class _PieceIds(dict):
+    """Ids by piece, found when first asked for.
+
+    A plain word has no case and parts from the marks after it, so it is looked up alone and goes to the tokenizer's
+    model directly. Where that would not give the tokenizer's own ids for some samples, it is not done.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__({"": b""})
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self._bytes = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+        samples = ["a", "word", "Unbelievable.", "STRAßE&&&", "éÀ,", "señor.%%%", "of!?"]
+        self._plain = True
+        self._plain = all(self[piece] == self._whole(piece) for piece in samples)
+        self.clear()
+        self[""] = b""
+
+    def __missing__(self, piece: str) -> bytes:
+        match = _WORD.fullmatch(piece) if self._plain else None
+        if match is None:
+            ids = self._whole(piece)
+        elif (word := match[1].lower()) != piece:
+            ids = self[word] + self[match[2] or ""]
+        else:
+            tokens = self._model.tokenize(word if word.isascii() else word.translate(self._bytes))
+            ids = array("I", [token.id for token in tokens]).tobytes()
+        self[piece] = ids
+        return ids
+
+    def _whole(self, piece: str) -> bytes:
+        return array("I", self._tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids).tobytes()
+
+    def forget_later_half(self) -> None:
+        kept = list(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(kept)
 
 
 class WordEncoder:
     """Encodes texts piece by piece with a tokenizer that drops white space and never joins across it.
 
-    Its ids for a text are then those of the text's space-separated pieces in turn. Pieces are looked up, and so are
-    the stems that they have in common; only new stems go through the tokenizer. Of more than ``remember`` pieces or
-    stems the earlier half stays, which has the frequent ones.
+    Its ids for a text are then those of the text's space-separated pieces in turn. Of more than ``remember`` pieces
+    the earlier half stays, which has the frequent ones.
     """
 
-    def __init__(self, path: str, remember: int = 700_000):
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_file(path)
-        self._model = self._tokenizer.model
-        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
-        self._bytes = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100))})
+        self._ids = _PieceIds(Tokenizer.from_file(path))
         self._remember = remember
-        self._pieces: dict[str, bytes] = {}
-        self._stems: dict[str, bytes] = {"": b""}
-        samples = ["a", "word", "unbelievable", "straße", "éà", "señor"]
-        self._direct = self._tokenizer_ids(samples) == {word: self._model_ids(word) for word in samples}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids per text; null counts as empty."""
-        self._pieces, self._stems = self._trimmed(self._pieces), self._trimmed(self._stems)
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        if new := set().union(*split).difference(self._pieces):
-            self._learn(new)
-        find = self._pieces.__getitem__
-        return [b"".join(map(find, pieces)) for pieces in split]
-
-    def _tokenizer_ids(self, stems: list[str]) -> dict[str, bytes]:
-        found = self._tokenizer.encode_batch_fast(stems, add_special_tokens=False)
-        return {stem: array("I", one.ids).tobytes() for stem, one in zip(stems, found)}
-
-    def _model_ids(self, stem: str) -> bytes:
-        """Ids of one word of lower-case letters, without the steps that would leave it as it is."""
-        tokens = self._model.tokenize(stem if stem.isascii() else stem.translate(self._bytes))
-        return array("I", [token.id for token in tokens]).tobytes()
-
-    def _trimmed(self, known: dict[str, bytes]) -> dict[str, bytes]:
-        return dict(islice(known.items(), self._remember // 2)) if len(known) > self._remember else known
-
-    def _learn(self, new: set[str]) -> None:
-        """A final stop or comma after a letter is a token of its own, and plain letters have no case."""
-        parts = {}
-        for piece in new:
-            stem, end = (piece[:-1], piece[-1]) if piece[-1:] in (".", ",") and _is_letter(piece[-2:-1]) else (piece, "")
-            parts[piece] = (stem.lower() if stem.isascii() and "<|" not in stem else stem, end)
-        unseen = {part for pair in parts.values() for part in pair}.difference(self._stems)
-        if self._direct:
-            plain = [stem for stem in unseen if _PLAIN.fullmatch(stem)]
-            self._stems.update(zip(plain, map(self._model_ids, plain)))
-            unseen.difference_update(plain)
-        self._stems.update(self._tokenizer_ids(list(unseen)))
-        self._pieces.update({piece: self._stems[stem] + self._stems[end] for piece, (stem, end) in parts.items()})
+        if len(self._ids) > self._remember:
+            self._ids.forget_later_half()
+        find = self._ids.__getitem__
+        return [b"".join(map(find, (text or "").replace("\n", " ").split(" "))) for text in texts]
 
 
 @cache
