@@ -1,20 +1,25 @@
 """Credentials in texts, also inside nested encodings.
 
-A text is scanned for credentials, and its encoded parts (URL escapes, Unicode escapes, base64, and zlib or gzip
-data inside base64) go on a worklist. Each decoded layer is scanned and unwrapped the same way until nothing new
-appears; a layer seen before is not opened again, which ends cycles. Every character of a layer knows the span of
-the original text it came from, so a find in any layer points back to the text.
+A text is scanned for credentials, and so are its encoded parts: URL escapes, Unicode escapes, base64 on one line or
+wrapped over several, and zlib or gzip data inside base64. Each decoded layer is scanned and unwrapped the same way
+until nothing new appears; a layer seen before at the same place is not opened again, which ends cycles. Every
+character of a layer knows the span of the original text it came from, so a find in any layer points back to the text.
+
+All that is looked for is ASCII, so decoded bytes are read one character each and need not be clean text.
 """
 
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
@@ -35,7 +40,13 @@ _ASSIGNED = re.compile(r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{%d}""" % SHORTEST_VAL
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-_LONGEST_INFLATED = 1 << 24
+#: A line end, also an escaped one, with the next line's indentation.
+_BREAK = re.compile(r"(?:(?:\\r)?\\n|\r?\n)[\x20\t]*")
+#: Runs that line ends part; an ordinary word or a dashed rule does not go on with the run before it.
+_WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:{_BREAK.pattern}(?!--|(?:[A-Z]?[a-z-]*|[0-9]+)[\x20,.;:!?'])[A-Za-z0-9+/_-]++)+={{0,2}}")
+_URL_SAFE = str.maketrans("-_", "+/", "=")
+#: Inflated data is read in pieces of this size, which overlap so that nothing is cut at their ends.
+_PIECE, _OVERLAP, _CHUNK = 1 << 24, 1 << 16, 1 << 16
 
 
 class Secret(NamedTuple):
@@ -95,32 +106,106 @@ def _escaped(layer: Layer, pattern: re.Pattern, name: str, decode: Callable[[str
     return Layer("".join(parts), origin, (*layer.layers, name))
 
 
-def _readable(data: bytes) -> str | None:
+def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of all members of zlib or gzip data, as far as it can be read."""
+    inflater = zlib.decompressobj(47)
     try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and sum(c.isprintable() or c in "\t\r\n" for c in text) == len(text) else None
+        for data in chunks:
+            while data:
+                if inflater.eof:
+                    inflater = zlib.decompressobj(47)
+                yield inflater.decompress(data, _CHUNK)
+                data = inflater.unused_data if inflater.eof else inflater.unconsumed_tail
+        yield inflater.flush()
+    except zlib.error:
+        return
 
 
-def _inflated(data: bytes) -> bytes | None:
+def _is_compressed(head: bytes) -> bool:
+    if head[:2] != b"\x1f\x8b" and (len(head) < 2 or head[0] & 15 != 8 or head[0] > 0x78 or int.from_bytes(head[:2]) % 31):
+        return False
     try:
-        return zlib.decompressobj(47).decompress(data, _LONGEST_INFLATED)
+        return bool(zlib.decompressobj(47).decompress(head[:4096], _CHUNK))
     except zlib.error:
-        return None
+        return False
+
+
+def _unpacked(data: bytes) -> tuple[int, Iterator[bytes]]:
+    """How many compressed layers lie directly around each other, and the content of the innermost in chunks."""
+    chunks, heads = iter([data]), []
+    while True:
+        head = next(filter(None, chunks), b"")
+        chunks = chain([head], chunks)
+        if head in heads or not _is_compressed(head):  # data can be its own content
+            return len(heads), chunks
+        heads.append(head)
+        chunks = _inflated(chunks)
+
+
+def _pieces(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """Overlapping pieces; an encoded run at the end of one is whole in the next, unless it fills half a piece."""
+    held = bytearray()
+    for chunk in chunks:
+        held += chunk
+        if len(held) >= _PIECE:
+            yield bytes(held)
+            parted = max(held.rfind(x) for x in (b" ", b"\0", b'"', b"<", b",")) - 256
+            del held[: min(parted, len(held) - _OVERLAP) if parted > _PIECE // 2 else len(held) - _OVERLAP]
+    yield bytes(held)
+
+
+def _readings(data: bytes) -> Iterator[tuple[str, int, int]]:
+    """The bytes as text, and as UTF-16 of either order where that is possible; with the first byte and the width."""
+    yield data.decode("latin-1"), 0, 1
+    if b"\0" in data:
+        for first in (0, 1):
+            for order in "<>":
+                units = np.frombuffer(data, f"{order}u2", (len(data) - first) // 2, first)
+                yield np.where(units < 128, units, 255).astype(np.uint8).tobytes().decode("latin-1"), first, 2
+
+
+def _decoded(body: str) -> bytes:
+    body = body.translate(_URL_SAFE)
+    body = body[: len(body) - (len(body) % 4 == 1)]
+    return base64.b64decode(body + "=" * (-len(body) % 4))
+
+
+def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines of each run: every line alone, and wrapped lines together.
+
+    The lines before a wrapped run can be ordinary words, so it is read from the first line of each offset within
+    four characters, and from each line that starts compressed data.
+    """
+    for match in _BASE64.finditer(text):
+        yield [match.span()]
+    for match in _WRAPPED.finditer(text):
+        breaks = [b.span() for b in _BREAK.finditer(text, *match.span())]
+        lines = list(zip([match.start(), *[end for _, end in breaks]], [*[start for start, _ in breaks], match.end()]))
+        offsets, before = set(), 0
+        for i, (start, end) in enumerate(lines[:-1]):
+            if before % 4 not in offsets or _is_compressed(_decoded(text[start:end])):
+                yield lines[i:]
+            offsets.add(before % 4)
+            before += end - start
 
 
 def _base64_layers(layer: Layer) -> Iterator[Layer]:
-    for match in _BASE64.finditer(layer.text):
-        body = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
+    """Decoded runs. A find stands for the lines that hold it, and one in compressed data for all lines."""
+    for lines in _base64_runs(layer.text):
+        ends = list(accumulate(end - start for start, end in lines))
+        if ends[-1] < 16:
             continue
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        packed = data[:1] == b"\x78" or data[:2] == b"\x1f\x8b"
-        inner = _readable((_inflated(data) or b"") if packed else data)
-        if inner:
-            whole = layer.origin(match.start(), match.end())
-            yield Layer(inner, lambda start, end, whole=whole: whole, (*layer.layers, "base64", *["compressed"] * packed))
+        depth, chunks = _unpacked(_decoded("".join(layer.text[start:end] for start, end in lines)))
+        for piece in _pieces(chunks):
+            for text, first, width in _readings(piece):
+
+                def origin(start: int, end: int, lines=lines, ends=ends, first=first, width=width, whole=depth > 0) -> tuple[int, int]:
+                    if whole:
+                        return layer.origin(lines[0][0], lines[-1][1])
+                    low, high = (first + width * start) * 4 // 3, ((first + width * end) * 8 - 1) // 6
+                    return layer.origin(lines[bisect_right(ends, low)][0], lines[min(bisect_right(ends, high), len(lines) - 1)][1])
+
+                yield Layer(text, origin, (*layer.layers, "base64", *["compressed"] * depth))
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
@@ -136,13 +221,17 @@ def find_secrets(text: str | None) -> list[Secret]:
     """All credentials of a text in the order of start and kind; a span is given once per kind."""
     text = text or ""
     found = {(start, KINDS.index(kind), end): Secret(kind, start, end, text[start:end], ()) for kind, start, end in plain_secrets(text)}
-    worklist, seen = [Layer(text, lambda start, end: (start, end), ())], {text}
-    while worklist:
-        for inner in unwrapped(worklist.pop()):
-            if inner.text in seen:
+    opened, seen = [unwrapped(Layer(text, lambda start, end: (start, end), ()))], set()
+    while opened:
+        inner = next(opened[-1], None)
+        if inner is None:
+            opened.pop()
+        elif inner.text:
+            place = (hashlib.sha256(inner.text.encode("utf-8", "surrogatepass")).digest(), inner.origin(0, len(inner.text)))
+            if place in seen:
                 continue
-            seen.add(inner.text)
-            worklist.append(inner)
+            seen.add(place)
+            opened.append(unwrapped(inner))
             for kind, start, end in plain_secrets(inner.text):
                 low, high = inner.origin(start, end)
                 found.setdefault((low, KINDS.index(kind), high), Secret(kind, low, high, inner.text[start:end], inner.layers))
