@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.words import LOWER, find_words, mix, shingle_sets, text_bytes, text_slices, word_hashes
@@ -113,8 +113,14 @@ def _marks(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return one.view(np.int64), two.view(np.int64)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, text_mark``; id and mark together name a row, as ids can be null or repeated."""
+    text = F.col("text").cast("string")
+    return docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.xxhash64(text).alias("text_mark"))
+
+
 def shingle_signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``doc_id, n_shingles, mark_a, mark_b, keys``: set size, set name and one key per band of registers."""
+    """``doc_id, text_mark, n_shingles, mark_a, mark_b, keys``: set size, set name and one key per band of registers."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -125,9 +131,9 @@ def shingle_signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 keys = mix(keys * np.uint64(65537) + sketch[:, row :: similarity.rows])
             a, b = _marks(sets)
             lists = pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * similarity.bands, keys.view(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b), lists], ["doc_id", "n_shingles", "mark_a", "mark_b", "keys"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_mark"), pa.array([len(s) for s in sets], pa.int64()), pa.array(a), pa.array(b), lists], ["doc_id", "text_mark", "n_shingles", "mark_a", "mark_b", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(sign, "doc_id long, n_shingles long, mark_a long, mark_b long, keys array<long>")
+    return _texts(docs).mapInArrow(sign, "doc_id long, text_mark long, n_shingles long, mark_a long, mark_b long, keys array<long>")
 
 
 def link_forest(sets: list[np.ndarray], sides: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -185,7 +191,7 @@ def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
                 if key != now:
                     links += solve(nodes, texts)
                     now, nodes, texts = key, [], []
-                if mark == own and (not nodes or nodes[-1] != node):  # another text under the same id, or a repeat
+                if mark == own and (not nodes or nodes[-1] != node):  # a repeat otherwise
                     nodes.append(node)
                     texts.append((side, words))
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["node", "root"])
@@ -195,16 +201,13 @@ def _confirmed_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     return members.repartition(*keys).sortWithinPartitions(*keys, "node").mapInArrow(compare, "node long, root long")
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """One row per document with its group of near duplicates.
+def _place() -> Column:
+    """Orders the rows of a group, null ids last; the first row stands for the group."""
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_mark")
 
-    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id, n_shingles,
-    component_id, kept``: the set's size, the smallest doc_id that links reach, and whether that is this
-    document. Words are runs without white space, with A-Z lower-cased.
 
-    A null, empty or blank text has no shingles and stands alone. Rows with equal texts are linked, also
-    under one doc_id. A null doc_id joins its group but never names it, unless all ids there are null.
-    """
+def _grouped_rows(docs: DataFrame, similarity: Similarity | None) -> DataFrame:
+    """``doc_id, text_mark, n_shingles, first`` per row; ``first`` is the place of the row that stands for its group."""
     similarity = similarity or Similarity()
     spark = docs.sparkSession
     path = fresh_path(spark, "shingle_signatures")
@@ -213,7 +216,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None)
     name = ["mark_a", "mark_b", "n_shingles"]
 
     path = fresh_path(spark, "shingle_classes")
-    classes = signatures.filter("n_shingles > 0").groupBy(*name).agg(F.min("doc_id").alias("doc_id"), F.any_value("keys").alias("keys"))
+    classes = signatures.filter("n_shingles > 0").groupBy(*name).agg(F.min(_place()).alias("first"), F.any_value("keys").alias("keys"))
     classes.withColumn("node", F.monotonically_increasing_id()).write.parquet(path)
     classes = spark.read.parquet(path)
 
@@ -221,39 +224,55 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None)
     shared = banded.groupBy("key").agg(F.min("node").alias("root"), F.max("node").alias("last")).filter("root < last").select("key", "root")
     clusters = connected_components(banded.join(shared, "key").select("node", "root")).select("node", F.col("root").alias("cluster"))
 
-    placed = clusters.join(classes.select("node", "doc_id", "mark_a", "n_shingles"), "node")
+    placed = clusters.join(classes.select("node", "first.doc_id", "first.text_mark", "mark_a", "n_shingles"), "node")
     blocks = placed.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / similarity.block_shingles).alias("blocks"))
     side = F.pmod(F.xxhash64("node"), F.col("blocks"))
     placed = (
         placed.join(blocks, "cluster")
         .withColumn("side", side)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("doc_id", "node", "mark_a", "cluster", "side", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"))
+        .select("doc_id", "text_mark", "node", "mark_a", "cluster", "side", F.least("side", "other").alias("left"), F.greatest("side", "other").alias("right"))
     )
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    members = texts.join(placed, texts["doc_id"].eqNullSafe(placed["doc_id"])).drop("doc_id")
+    texts = _texts(docs)
+    same = texts["doc_id"].eqNullSafe(placed["doc_id"]) & (texts["text_mark"] == placed["text_mark"])
+    members = texts.join(placed, same).drop("doc_id", "text_mark")
     groups = connected_components(_confirmed_links(members, similarity))
 
-    rooted = classes.select("node", "doc_id", *name).join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = rooted.join(smallest, "root").select(*name, "component_id")
-    found = signatures.drop("keys").join(named, name, "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    rooted = classes.select("node", "first", *name).join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    smallest = rooted.groupBy("root").agg(F.min("first").alias("first"))
+    named = rooted.drop("first").join(smallest, "root").select(*name, "first")
+    return signatures.drop("keys").join(named, name, "left").select("doc_id", "text_mark", "n_shingles", "first")
+
+
+def near_duplicate_groups(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
+    """One row per document with its group of near duplicates.
+
+    ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Returns ``doc_id, n_shingles,
+    component_id, kept``: the set's size, the smallest doc_id that links reach, and whether that is this
+    document. Words are runs without white space, with A-Z lower-cased.
+
+    A null, empty or blank text has no shingles and stands alone. Rows with equal texts are linked, also
+    under one doc_id. A null doc_id joins its group but never names it, unless all ids there are null.
+    """
+    component = F.when(F.col("n_shingles") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id"))
+    found = _grouped_rows(docs, similarity)
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """The rows of one document per group of near duplicates, with all their columns.
+    """One row per group of near duplicates, with all its columns.
 
-    Rows that repeat a kept document's id and text count as that document; one of them stays. Texts without
-    words stay.
+    Each row is judged by its own text, also where ids are null or stand for several texts. Texts without words
+    stay, but for rows that repeat both an id and its text.
     """
-    groups = near_duplicate_groups(docs, similarity)
     path = fresh_path(docs.sparkSession, "near_duplicates")
-    groups.write.parquet(path)
-    groups = docs.sparkSession.read.parquet(path)
-    dropped = groups.filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
-    repeated = groups.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("_repeated"))
-    kept = docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
-    again = docs["doc_id"].eqNullSafe(repeated["_repeated"])
-    return kept.join(repeated, again, "left_anti").unionByName(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id", "text"]))
+    _grouped_rows(docs, similarity).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    names = [F.col("doc_id").alias("_doc_id"), F.col("text_mark").alias("_text_mark")]
+    dropped = rows.filter((F.col("n_shingles") > 0) & (_place() != F.col("first"))).select(*names).distinct()
+    named = rows.filter((F.col("n_shingles") > 0) | F.col("doc_id").isNotNull())
+    repeated = named.groupBy("doc_id", "text_mark").count().filter("count > 1").select(*names)
+    mark = F.xxhash64(docs["text"].cast("string"))
+    same = lambda keys: docs["doc_id"].cast("long").eqNullSafe(keys["_doc_id"]) & (mark == keys["_text_mark"])
+    kept = docs.join(dropped, same(dropped), "left_anti")
+    return kept.join(repeated, same(repeated), "left_anti").unionByName(kept.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
