@@ -2,8 +2,9 @@
 
 Fixed rules drop plain failures first. The others get a vector of logarithmic rates, and each language and source
 a robust centre and covariance by the minimum covariance determinant: starting from medians and absolute
-deviations, the three quarters of the rows that lie nearest are estimated from again and again. Rows whose
-Mahalanobis distance is beyond a chi-square quantile are rejected.
+deviations, the three quarters of the rows that lie nearest are estimated from again and again. The fewer rows a
+source has, the more its estimate is mixed with that of its language, and a language's with that of all rows. Rows
+whose Mahalanobis distance is beyond a chi-square quantile are rejected.
 
 Only DataFrame functions are used. Vectors are whole numbers of small steps, so sums are exact and do not depend on
 how rows are spread, and each pass first sums rows by group and distance, which keeps a large source cheap.
@@ -30,8 +31,8 @@ RATES = {"r0": 13, "r1": 64, "r2": 64, "r3": 192}
 _PAIRS = [(i, j) for i in range(len(RATES)) for j in range(i + 1)]
 #: Share of rows an estimate rests on, how often it is renewed, and the share of ordinary rows within reach.
 CORE_SHARE, STEPS, REACH = 0.75, 5, 0.9999
-#: A language and source with fewer rows is estimated with the other small ones, by language where that is enough.
-LEAST_ROWS = 200
+#: An estimate from this many rows or fewer says nothing of its own; from there on its weight rises towards one.
+FEW_ROWS = 24
 
 
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -118,12 +119,12 @@ def _chi_square_quantile(share: float, degrees: int) -> float:
 _CONSISTENCY = CORE_SHARE / _chi_square(_chi_square_quantile(CORE_SHARE, len(RATES)), len(RATES) + 2)
 
 
-def _with_root(moments: DataFrame) -> DataFrame:
+def _with_root(moments: DataFrame, *keys: str) -> DataFrame:
     """Adds the lower triangular root ``l_ij`` of the covariance in the columns ``v_ij``."""
     for i, j in sorted(_PAIRS, key=lambda p: (p[1], p[0])):
         rest = F.col(f"v{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         moments = moments.withColumn(f"l{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"l{j}{j}"))
-    return moments.select("pool", *[f"m{i}" for i in range(len(RATES))], *[f"l{i}{j}" for i, j in _PAIRS])
+    return moments.select(*keys, *[f"m{i}" for i in range(len(RATES))], *[f"l{i}{j}" for i, j in _PAIRS])
 
 
 def _distance() -> Column:
@@ -141,14 +142,9 @@ def _stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def _pools(vectors: DataFrame) -> DataFrame:
-    """The pool of rows that each language and source is estimated from."""
-    counts = vectors.groupBy("lang", "source").agg(F.sum("n").alias("n"))
-    large = F.col("n") >= LEAST_ROWS
-    small = counts.filter(~large).groupBy("lang").agg(F.sum("n").alias("small"))
-    own, language = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    placed = counts.join(small.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")), "left")
-    return placed.select("lang", "source", F.when(large, own).when(F.col("small") >= LEAST_ROWS, language).otherwise("").alias("pool"))
+def _levels() -> list[Column]:
+    """Names of the pools that a row belongs to: all rows, its language, its language and source."""
+    return [F.lit(""), F.to_json(F.struct("lang")), F.to_json(F.struct("lang", F.struct("source").alias("of")))]
 
 
 def _start(vectors: DataFrame) -> DataFrame:
@@ -158,7 +154,7 @@ def _start(vectors: DataFrame) -> DataFrame:
     spread = lambda rate: (F.col(rate)[2] - F.col(rate)[0]) / 1.349
     least = list(RATES.values())
     values = [(spread(rate) * spread(rate) + least[i] ** 2 if i == j else F.lit(0.0)).alias(f"v{i}{j}") for i, j in _PAIRS for rate in [f"r{i}"]]
-    return _with_root(found.select("pool", *[F.col(rate)[1].alias(f"m{i}") for i, rate in enumerate(RATES)], *values))
+    return _with_root(found.select("pool", *[F.col(rate)[1].alias(f"m{i}") for i, rate in enumerate(RATES)], *values), "pool")
 
 
 def _renewed(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -175,34 +171,51 @@ def _renewed(vectors: DataFrame, estimate: DataFrame) -> DataFrame:
     mean = [F.col(f"s{i}") / F.col("n") for i in range(len(rates))]
     least = list(RATES.values())
     values = [(_CONSISTENCY * (F.col(f"p{i}{j}") / F.col("n") - mean[i] * mean[j]) + (least[i] ** 2 if i == j else 0)).alias(f"v{i}{j}") for i, j in _PAIRS]
-    return _with_root(core.select("pool", *[m.alias(f"m{i}") for i, m in enumerate(mean)], *values))
+    return _with_root(core.select("pool", *[m.alias(f"m{i}") for i, m in enumerate(mean)], *values), "pool")
+
+
+def _mixed(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Per language and source the moments of a mixture of its pools, each weighted by its number of rows."""
+    size = range(len(RATES))
+    # few rows spread less than what they come from
+    wider = 1 + FEW_ROWS / F.col("rows")
+    square = lambda i, j: wider * sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j + 1)), F.lit(0.0))
+    moments = estimates.select("pool", "rows", *[f"m{i}" for i in size], *[square(i, j).alias(f"v{i}{j}") for i, j in _PAIRS])
+    mixed = groups.withColumn("pool", _levels()[0]).join(F.broadcast(moments), "pool").drop("pool", "rows")
+    for level in _levels()[1:]:
+        own = moments.select([F.col(c).alias(f"own_{c}") for c in moments.columns])
+        mixed = mixed.withColumn("pool", level).join(own, F.col("pool") == F.col("own_pool"), "left")
+        weight = F.coalesce((F.col("own_rows") - FEW_ROWS) / (F.col("own_rows") + FEW_ROWS), F.lit(0.0))
+        apart = [F.coalesce(F.col(f"own_m{i}") - F.col(f"m{i}"), F.lit(0.0)) for i in size]
+        means = [(F.col(f"m{i}") + weight * apart[i]).alias(f"m{i}") for i in size]
+        spread = lambda v: F.col(v) + weight * (F.coalesce(f"own_{v}", v) - F.col(v))
+        values = [(spread(f"v{i}{j}") + weight * (1 - weight) * apart[i] * apart[j]).alias(f"v{i}{j}") for i, j in _PAIRS]
+        mixed = _stored(mixed.select("lang", "source", *means, *values), "rate_estimates")
+    return mixed
 
 
 def robust_estimates(measured: DataFrame) -> DataFrame:
     """Centre and root of the covariance per ``lang`` and ``source``, from rows with a struct ``statistics``.
 
-    Equal vectors are counted first, so all further passes read a small table. Pools with fewer than
-    ``LEAST_ROWS`` rows get no estimate.
+    Equal vectors are counted first, so all further passes read a small table. Every language and source with a row
+    that passes the fixed rules has an estimate.
     """
     passed = measured.filter(~base_failed(F.col("statistics"))).select("lang", "source", *log_rates(F.col("statistics")))
-    vectors = _stored(passed.groupBy("lang", "source", *RATES).agg(F.count("*").alias("n")), "rate_vectors")
-    pools = _stored(_pools(vectors), "rate_pools")
-    named = pools.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "pool")
-    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-    vectors = vectors.join(named, same).groupBy("pool", *RATES).agg(F.sum("n").alias("n"))
-    enough = vectors.groupBy("pool").agg(F.sum("n").alias("rows")).filter(F.col("rows") >= LEAST_ROWS)
-    vectors = _stored(vectors.join(enough, "pool", "left_semi"), "rate_vectors")
+    found = _stored(passed.groupBy("lang", "source", *RATES).agg(F.count("*").alias("n")), "rate_vectors")
+    vectors = found.select(F.explode(F.array(*_levels())).alias("pool"), *RATES, "n").groupBy("pool", *RATES).agg(F.sum("n").alias("n"))
+    rows = _stored(vectors.groupBy("pool").agg(F.sum("n").alias("rows")).filter((F.col("rows") > FEW_ROWS) | (F.col("pool") == "")), "rate_pools")
+    vectors = _stored(vectors.join(rows, "pool", "left_semi"), "rate_vectors")
     estimate = _stored(_start(vectors), "rate_estimates")
     for _ in range(STEPS):
         estimate = _stored(_renewed(vectors, estimate), "rate_estimates")
-    return _stored(pools.join(estimate, "pool").drop("pool"), "rate_estimates")
+    mixed = _mixed(found.select("lang", "source").distinct(), estimate.join(rows, "pool"))
+    return _stored(_with_root(mixed, "lang", "source"), "rate_estimates")
 
 
 def judge_documents(measured: DataFrame) -> DataFrame:
     """``row, base_failed, distance, kept`` for rows ``lang, source, statistics, row``.
 
-    ``distance`` is the squared Mahalanobis distance, null for rows that fail the fixed rules or whose pool is too
-    small to judge; the latter are kept.
+    ``distance`` is the squared Mahalanobis distance, null for rows that fail the fixed rules.
     """
     estimates = robust_estimates(measured)
     estimates = estimates.withColumnsRenamed({"lang": "_lang", "source": "_source"})
@@ -210,7 +223,7 @@ def judge_documents(measured: DataFrame) -> DataFrame:
     failed = base_failed(F.col("statistics"))
     found = measured.select("*", failed.alias("base_failed"), *log_rates(F.col("statistics"))).join(estimates, same, "left")
     found = found.withColumn("distance", F.when(~F.col("base_failed"), _distance()))
-    near = F.coalesce(F.col("distance") <= _chi_square_quantile(REACH, len(RATES)), F.lit(True))
+    near = F.col("distance") <= _chi_square_quantile(REACH, len(RATES))
     return found.select("row", "statistics", "base_failed", "distance", (~F.col("base_failed") & near).alias("kept"))
 
 
