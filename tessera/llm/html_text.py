@@ -2,8 +2,9 @@
 
 The standard library's parser turns a page into a stream of events, and those into lines, one per block of text.
 Each line's ratio of text to tags is smoothed along the page with a Gaussian, and two-means clustering sets the
-threshold between dense and thin lines. The dense lines select the element that holds the article. All of its
-text is then returned, short lines included, but for parts that their element names as something else.
+threshold between dense and thin lines. The element that holds all dense lines is the article. All of its text is
+then returned, short lines included, with headings and paragraphs beside it, but for parts that are named as something
+else. A name in a class or id does not count where it stands for most of the text, as on a wrapper "has-sidebar".
 """
 
 from __future__ import annotations
@@ -37,17 +38,30 @@ ARTICLES = frozenset(["article", "main"])
 _ENDS = {tag: frozenset(ended.split()) for tag, ended in {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}.items()}
 _SCOPES = frozenset("ul ol dl table select article main section div body".split())
 _WORD = re.compile(r"[a-z]+")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Text blocks that belong to the article when they stand beside its element.
+_BESIDE = HEADINGS | frozenset("p blockquote pre".split())
 #: What can hold an article; a dense paragraph stands for the nearest of these around it.
 _HOLDERS = frozenset(["article", "main", "section", "div", "body", "html", ""])
 SMOOTHING = 1.0
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "article")
+    """``names`` are the words of class and id that name it as something else; ``named`` are the elements around it,
+    and itself, that have such names, as far as the next article."""
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    __slots__ = ("tag", "parent", "skipped", "article", "names", "named")
+
+    def __init__(self, tag: str, parent: Element | None, skipped: bool, names: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.skipped, self.names = tag, parent, skipped, names
         self.article = tag in ARTICLES or bool(parent and parent.article)
+        self.named: tuple[Element, ...] = () if tag in ARTICLES or not parent else parent.named
+        if names:
+            self.named += (self,)
+
+    @property
+    def other(self) -> bool:
+        return self.skipped or bool(self.named)
 
 
 class PageLines(HTMLParser):
@@ -72,10 +86,14 @@ class PageLines(HTMLParser):
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in ROLES:
                 return True
-            if name in ("class", "id") and value and not NAMED.isdisjoint(_WORD.findall(value.lower())):
-                return True
         return False
 
+    def _names(self, tag: str, attrs: list[tuple[str, str | None]]) -> frozenset[str]:
+        if tag in ARTICLES or tag == "body" or tag == "html":
+            return frozenset()
+        values = " ".join(value for name, value in attrs if name in ("class", "id") and value).lower()
+        return frozenset(name for name in values.split() if not NAMED.isdisjoint(_WORD.findall(name)))
+
     def _close(self, tags: frozenset[str]) -> None:
         """Ends the nearest open element of these tags, unless it lies outside the present list, table or section."""
         element = self.at
@@ -96,11 +114,11 @@ class PageLines(HTMLParser):
             if tag in _ENDS:
                 self._close(_ENDS[tag])
         if tag not in VOID:
-            other = self.at.skipped or self._is_other(tag, attrs)
-            if tag in INLINE and other == self.at.skipped:
+            skipped, names = self.at.skipped or self._is_other(tag, attrs), self._names(tag, attrs)
+            if tag in INLINE and skipped == self.at.skipped and (skipped or not names):
                 return  # changes nothing about its text
-            self.at = Element(tag, self.at, other)
-        if tag not in INLINE or self.at.skipped != self.lines[-1][2].skipped:
+            self.at = Element(tag, self.at, skipped, names)
+        if tag not in INLINE or self.at.other != self.lines[-1][2].other:
             self._line()
 
     def handle_endtag(self, tag: str) -> None:
@@ -110,7 +128,7 @@ class PageLines(HTMLParser):
             element = element.parent
         if element and element.parent:
             self.at = element.parent
-        if tag not in INLINE or self.at.skipped != self.lines[-1][2].skipped:
+        if tag not in INLINE or self.at.other != self.lines[-1][2].other:
             self._line()
 
     def handle_data(self, data: str) -> None:
@@ -137,6 +155,44 @@ def dense_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     return dense
 
 
+def _mostly_named(lines: list[tuple[str, int, Element]]) -> set[str]:
+    """Names that stand for two thirds of the dense text, or of that in articles if there is any."""
+    lengths = np.array([len(text) for text, _, _ in lines])
+    if not any(element.named for _, _, element in lines) or not lengths.any():
+        return set()
+    dense = dense_lines(lengths, np.array([tags for _, tags, _ in lines])) & (lengths > 0)
+    inside = dense & np.array([element.article for _, _, element in lines])
+    chosen = np.flatnonzero(inside if inside.any() else dense).tolist()
+    held: Counter[str] = Counter()
+    for i in chosen:
+        for name in {name for element in lines[i][2].named for name in element.names}:
+            held[name] += int(lengths[i])
+    return {name for name, n in held.items() if 3 * n >= 2 * int(lengths[chosen].sum())}
+
+
+def _article_lines(lines: list[tuple[str, int, Element]]) -> list[tuple[str, int, Element]]:
+    """The lines with the text of elements that are named as something else left out."""
+    mostly = _mostly_named(lines)
+    counts = lambda name: not any(name == m or name.startswith((f"{m}-", f"{m}_")) for m in mostly)
+    kept, tags = [], 0
+    for text, n, element in lines:
+        other = any(all(map(counts, named.names)) if mostly else True for named in element.named)
+        tags += n
+        if text or not other:
+            kept.append(("" if other else text, tags, element))
+            tags = 0
+    return kept
+
+
+def _is_beside(element: Element, chosen: Element) -> bool:
+    """Whether a line is a paragraph or heading next to the chosen element, or a heading in an element next to it."""
+    block = element
+    while block.parent and block.tag not in _BESIDE:
+        block = block.parent
+    around = block.parent
+    return bool(around) and (around is chosen.parent or block.tag in HEADINGS and around.parent is chosen.parent)
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: white space within a block becomes one space, and one space joins blocks."""
     if not html:
@@ -144,24 +200,27 @@ def main_text(html: str | None) -> str:
     page = PageLines()
     page.feed(html)
     page.close()
-    lines = [(" ".join("".join(parts).split()), tags, element) for parts, tags, element in page.lines]
+    lines = _article_lines([(" ".join("".join(parts).split()), tags, element) for parts, tags, element in page.lines])
     lengths = np.array([len(text) for text, _, _ in lines])
     if not lengths.any():
         return ""
     dense = dense_lines(lengths, np.array([tags for _, tags, _ in lines])) & (lengths > 0)
     if not dense.any():
         dense = lengths > 0
+    inside = dense & np.array([element.article for _, _, element in lines])
+    if 10 * lengths[inside].sum() >= 8 * lengths[dense].sum():  # the page itself says where its article is
+        dense = inside
     held: Counter[Element] = Counter()
     for i in np.flatnonzero(dense).tolist():
         element = lines[i][2]
         while element:
-            held[element] += int(lengths[i])
+            held[element] += 1
             element = element.parent
-    whole = int(lengths[dense].sum())
-    chosen = next(e for e, n in sorted(held.items(), key=lambda x: (x[1], -_depth(x[0]))) if 10 * n >= 8 * whole)
+    chosen = max((e for e, n in held.items() if n == dense.sum()), key=_depth)
     while chosen.tag not in _HOLDERS or chosen.article and chosen.parent.article:
         chosen = chosen.parent
-    return " ".join(text for text, _, element in lines if text and _inside(element, chosen))
+    beside = lambda element: not chosen.article and _is_beside(element, chosen)
+    return " ".join(text for text, _, element in lines if text and (_inside(element, chosen) or beside(element)))
 
 
 def _depth(element: Element) -> int:
