@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 UTC_CONF = "spark.sql.session.timeZone"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -53,9 +53,8 @@ def work_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name shared storage on a cluster")
-        root = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 
@@ -67,6 +66,13 @@ def fresh_path(spark: SparkSession, job: str, part: str = "") -> str:
     return f"{path}/{part}" if part else path
 
 
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Writes a table to a new location under the work root and reads it back, which cuts its lineage."""
+    path = fresh_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can open a local path."""
     if path.startswith("file:"):

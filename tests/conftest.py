@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import glob
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -15,10 +14,7 @@ from tessera.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", 4, "tessera-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-tests-"))
-    yield s
+    yield build_session("local[4]", 4, "tessera-tests")
 
 
 @pytest.fixture(scope="session")
