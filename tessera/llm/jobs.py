@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm import decontamination, grading, html_text, licences, near_duplicates, outliers, packing, secrets, shuffling, token_files
+from tessera.llm import clustering, decontamination, grading, html_text, licences, near_duplicates, outliers, packing, secrets, shuffling, token_files, vector_search
 from tessera.llm.tokens import default_tokenizer
-from tessera.session import fresh_path
+from tessera.llm.vectors import usable, whole_components
+from tessera.session import fresh_path, stored
 from tessera.sources.tables import table
 
 
@@ -107,3 +108,29 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents").select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
     dealt = shuffling.shuffle_into_shards(docs, shards=40)
     return dealt.select("row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def _whole_vectors(spark: SparkSession, root: str, scale: int) -> DataFrame:
+    vectors = table(spark, root, "embeddings").filter(usable("embedding"))
+    return vectors.select("vec_id", whole_components("embedding", scale).alias("vector"))
+
+
+def similar_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten embeddings of largest inner product with every hundredth one: ``query_id, rank, vec_id, score``."""
+    vectors = _whole_vectors(spark, root, 1024)
+    return vector_search.best_products(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings in 40 clusters, with distances and a checksum of the centroid.
+
+    Returns ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``; the inertias are the squared
+    distances summed over the cluster and over all rows.
+    """
+    members, centroids = clustering.cluster_vectors(_whole_vectors(spark, root, 256))
+    members = stored(members, "vector_clusters")
+    sums = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    sums = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))
+    texts = spark.createDataFrame([(i, ",".join(map(str, c))) for i, c in enumerate(centroids.tolist())], "cluster int, centroid string")
+    described = sums.join(texts, "cluster").withColumn("centroid_sha256", F.sha2(F.col("centroid").cast("binary"), 256)).drop("centroid")
+    return members.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
