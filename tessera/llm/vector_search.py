@@ -168,9 +168,14 @@ class _Queries:
         self.scores = np.full((len(ids), k), NOTHING)
         self.found = np.zeros((len(ids), k), np.int64)
 
-    def meet(self, pivot: int, distances: np.ndarray, norm: float, ids: np.ndarray, matrix: np.ndarray) -> None:
-        limits = _limits(self.norms, self.away[:, pivot], distances.min(), distances.max(), norm)
-        rows = np.flatnonzero(limits >= self.least.astype(np.float64))
+    def meet(self, stretches: list[tuple[int, float, float, float]], ids: np.ndarray, matrix: np.ndarray) -> None:
+        """Compares candidates with the queries that one of their stretches ``(pivot, low, high, norm)`` can still serve."""
+        least, open_ = self.least.astype(np.float64), np.zeros(len(self.ids), bool)
+        for pivot, low, high, norm in stretches:
+            open_ |= _limits(self.norms, self.away[:, pivot], low, high, norm) >= least
+            if open_.all():
+                break
+        rows = np.flatnonzero(open_)
         for part in (rows[i : i + TILE] for i in range(0, len(rows), TILE)):
             scores = products(self.matrix[part], matrix)
             scores[self.ids[part][:, None] == ids] = NOTHING
@@ -195,11 +200,19 @@ class _Queries:
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
 
 
+def _stretches(piece: pa.RecordBatch) -> list[tuple[int, float, float, float]]:
+    """Pivot, least and greatest distance and greatest length of each run of rows with one pivot and order."""
+    pivots, order, distances, norms = (piece.column(c).to_numpy() for c in ("pivot", "order", "distance", "norm"))
+    starts = np.r_[0, np.flatnonzero((np.diff(pivots) != 0) | (order[1:] != order[:-1])) + 1]
+    bounds = (np.minimum.reduceat(distances, starts), np.maximum.reduceat(distances, starts), np.maximum.reduceat(norms, starts))
+    return list(zip(pivots[starts].tolist(), *(b.tolist() for b in bounds)))
+
+
 def _searching(centres: list[np.ndarray], k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane, queries = None, []
         for batch in batches:
-            keys = [batch.column(c).to_numpy() for c in ("group", "lane", "pivot")]
+            keys = [batch.column(c).to_numpy() for c in ("group", "lane")]
             asks = np.isneginf(batch.column("order").to_numpy())
             changes = np.flatnonzero(np.any([np.diff(x) != 0 for x in (*keys, asks)], axis=0)) + 1
             for start, end in zip([0, *changes.tolist()], [*changes.tolist(), len(asks)]):
@@ -208,13 +221,13 @@ def _searching(centres: list[np.ndarray], k: int):
                     lane, queries = (keys[0][start], keys[1][start]), []
                 for at in range(start, end, TILE):
                     piece = batch.slice(at, min(TILE, end - at))
-                    ids, norms, distances = (piece.column(c).to_numpy() for c in ("vec_id", "norm", "distance"))
+                    ids, stretches = piece.column("vec_id").to_numpy(), _stretches(piece)
                     for rows, matrix in matrices(piece.column("vector")):
                         if asks[start]:
                             queries.append(_Queries(ids[rows], matrix, piece.column("least").to_numpy()[rows], centres, k))
                         else:
                             for q in queries:
-                                q.meet(int(keys[2][start]), distances[rows], norms[rows].max(), ids[rows], matrix)
+                                q.meet(stretches, ids[rows], matrix)
         yield from (q.result() for q in queries)
 
     return search
