@@ -135,7 +135,7 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Benchmark]:
     """The benchmark in blocks of about ``block_bytes`` of text, so that one block always fits a worker."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).filter("text is not null")
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), F.col("text").cast("string")).filter("text is not null")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes)
     for block in range(blocks):
@@ -153,7 +153,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     document's number of words, the merged word spans that lie in passages, and the sorted ids of their items.
 
     Null and empty texts have no words and no hits, and items without words are never found. Repeated rows give
-    equal results, a repeated item id counts once, and an empty benchmark hits nothing.
+    equal results, a repeated item id counts once, items without an id count as one with an empty id, and an empty
+    benchmark hits nothing. Texts of any length are read whole.
     """
     result = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(None).cast(HITS).alias("hits"))
     schema = f"doc_id long, text string, hits {HITS}"
@@ -176,7 +177,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 4 << 20) -> DataFrame:
-    """The rows, with all their columns, of documents that hold no benchmark passage."""
+    """The rows, with all their columns, of documents that hold no benchmark passage.
+
+    Rows with a null or empty text stay, repeated rows stay or go together, and an empty table or benchmark drops nothing.
+    """
     for block in benchmark_blocks(benchmark, window, block_bytes):
         shared = docs.sparkSession.sparkContext.broadcast(block)
 

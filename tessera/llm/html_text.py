@@ -44,24 +44,35 @@ _BESIDE = HEADINGS | frozenset("p blockquote pre".split())
 #: What can hold an article; a dense paragraph stands for the nearest of these around it.
 _HOLDERS = frozenset(["article", "main", "section", "div", "body", "html", ""])
 SMOOTHING = 1.0
+#: Elements nested deeper stand beside each other at this depth, as in browsers.
+DEEPEST = 512
 
 
 class Element:
-    """``names`` are the words of class and id that name it as something else; ``named`` are the elements around it,
-    and itself, that have such names, as far as the next article."""
+    """``names`` are the words of class and id that name it as something else; ``outer`` is the nearest element around
+    it that has such names, as far as the next article."""
 
-    __slots__ = ("tag", "parent", "skipped", "article", "names", "named")
+    __slots__ = ("tag", "parent", "depth", "skipped", "article", "names", "outer")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, names: frozenset[str] = frozenset()):
+        if parent and parent.depth == DEEPEST:
+            parent = parent.parent
         self.tag, self.parent, self.skipped, self.names = tag, parent, skipped, names
+        self.depth = parent.depth + 1 if parent else 0
         self.article = tag in ARTICLES or bool(parent and parent.article)
-        self.named: tuple[Element, ...] = () if tag in ARTICLES or not parent else parent.named
-        if names:
-            self.named += (self,)
+        self.outer: Element | None = None if tag in ARTICLES or not parent else parent if parent.names else parent.outer
+
+    @property
+    def named(self) -> Iterator[Element]:
+        """The element itself and those around it, if they are named as something else."""
+        element = self if self.names else self.outer
+        while element:
+            yield element
+            element = element.outer
 
     @property
     def other(self) -> bool:
-        return self.skipped or bool(self.named)
+        return self.skipped or bool(self.names or self.outer)
 
 
 class PageLines(HTMLParser):
@@ -72,6 +83,10 @@ class PageLines(HTMLParser):
         self.at = Element("", None, False)
         self.lines: list[list] = [[[], 0, self.at]]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if IE]>`` are comments in HTML, whatever their name; the parser knows only some."""
+        return self.parse_bogus_comment(i)
+
     def _line(self) -> None:
         if self.lines[-1][0]:
             self.lines.append([[], 0, self.at])
@@ -158,7 +173,7 @@ def dense_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
 def _mostly_named(lines: list[tuple[str, int, Element]]) -> set[str]:
     """Names that stand for two thirds of the dense text, or of that in articles if there is any."""
     lengths = np.array([len(text) for text, _, _ in lines])
-    if not any(element.named for _, _, element in lines) or not lengths.any():
+    if not any(element.names or element.outer for _, _, element in lines) or not lengths.any():
         return set()
     dense = dense_lines(lengths, np.array([tags for _, tags, _ in lines])) & (lengths > 0)
     inside = dense & np.array([element.article for _, _, element in lines])
@@ -172,11 +187,19 @@ def _mostly_named(lines: list[tuple[str, int, Element]]) -> set[str]:
 
 def _article_lines(lines: list[tuple[str, int, Element]]) -> list[tuple[str, int, Element]]:
     """The lines with the text of elements that are named as something else left out."""
-    mostly = _mostly_named(lines)
-    counts = lambda name: not any(name == m or name.startswith((f"{m}-", f"{m}_")) for m in mostly)
+    mostly, known = _mostly_named(lines), {None: False}
+    ends = re.compile(r"[-_]|$")
+    counts = lambda name: not any(name[: end.start()] in mostly for end in ends.finditer(name))
     kept, tags = [], 0
     for text, n, element in lines:
-        other = any(all(map(counts, named.names)) if mostly else True for named in element.named)
+        chain = []
+        for named in element.named:
+            if named in known:
+                break
+            chain.append(named)
+        for named in reversed(chain):
+            known[named] = known[named.outer] or all(map(counts, named.names))
+        other = known[element if element.names else element.outer]
         tags += n
         if text or not other:
             kept.append(("" if other else text, tags, element))
@@ -216,17 +239,13 @@ def main_text(html: str | None) -> str:
         while element:
             held[element] += 1
             element = element.parent
-    chosen = max((e for e, n in held.items() if n == dense.sum()), key=_depth)
+    chosen = max((e for e, n in held.items() if n == dense.sum()), key=lambda e: e.depth)
     while chosen.tag not in _HOLDERS or chosen.article and chosen.parent.article:
         chosen = chosen.parent
     beside = lambda element: not chosen.article and _is_beside(element, chosen)
     return " ".join(text for text, _, element in lines if text and (_inside(element, chosen) or beside(element)))
 
 
-def _depth(element: Element) -> int:
-    return 1 + _depth(element.parent) if element.parent else 0
-
-
 def _inside(element: Element | None, outer: Element) -> bool:
     while element and element is not outer:
         element = element.parent
@@ -236,8 +255,9 @@ def _inside(element: Element | None, outer: Element) -> bool:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for every row of ``page_id, url, html``.
 
-    Null and empty pages, and pages without an article, give an empty text. Repeated rows give equal results and
-    other columns are ignored.
+    Null and empty pages, and pages without an article, give an empty text. Broken and deeply nested markup is read as
+    browsers do, and pages of any length are read whole. Repeated rows give equal results, an empty table gives no
+    rows and other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -39,6 +39,8 @@ _ASSIGNED = re.compile(r"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{%d}""" % SHORTEST_VAL
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+#: Escape signs that were themselves escaped eight times or more, and the sign; they are undone in one step.
+_DEEP = {"%": re.compile(r"%(?:25){8,}"), "\\": re.compile(r"\\(?:u005[Cc]|x5[Cc]){8,}")}
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A line end, also an escaped one, with the next line's indentation.
 _BREAK = re.compile(r"(?:(?:\\r)?\\n|\r?\n)[\x20\t]*")
@@ -60,11 +62,20 @@ class Secret(NamedTuple):
 
 
 class Layer(NamedTuple):
-    """A decoded text; ``origin`` gives the original span of its characters from start to end."""
+    """A decoded text; ``within`` gives the span in the layer around it of its characters from start to end."""
 
     text: str
-    origin: Callable[[int, int], tuple[int, int]]
-    layers: tuple[str, ...]
+    layers: tuple[str, ...] = ()
+    around: Layer | None = None
+    within: Callable[[int, int], tuple[int, int]] | None = None
+
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The span in the original text."""
+        layer = self
+        while layer.around:
+            start, end = layer.within(start, end)
+            layer = layer.around
+        return start, end
 
 
 def plain_secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -97,13 +108,13 @@ def _escaped(layer: Layer, pattern: re.Pattern, name: str, decode: Callable[[str
     parts.append(layer.text[at:])
     starts = [e[0] for e in edges]
 
-    def origin(start: int, end: int) -> tuple[int, int]:
+    def within(start: int, end: int) -> tuple[int, int]:
         first, last = bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1
         low = edges[first][1] + (start - starts[first]) * edges[first][2]
         high = edges[last][1] + (end - starts[last]) if edges[last][2] else edges[last + 1][1]
-        return layer.origin(low, high)
+        return low, high
 
-    return Layer("".join(parts), origin, (*layer.layers, name))
+    return Layer("".join(parts), (*layer.layers, name), layer, within)
 
 
 def _inflated(chunks: Iterator[bytes]) -> Iterator[bytes]:
@@ -199,17 +210,21 @@ def _base64_layers(layer: Layer) -> Iterator[Layer]:
         for piece in _pieces(chunks):
             for text, first, width in _readings(piece):
 
-                def origin(start: int, end: int, lines=lines, ends=ends, first=first, width=width, whole=depth > 0) -> tuple[int, int]:
+                def within(start: int, end: int, lines=lines, ends=ends, first=first, width=width, whole=depth > 0) -> tuple[int, int]:
                     if whole:
-                        return layer.origin(lines[0][0], lines[-1][1])
+                        return lines[0][0], lines[-1][1]
                     low, high = (first + width * start) * 4 // 3, ((first + width * end) * 8 - 1) // 6
-                    return layer.origin(lines[bisect_right(ends, low)][0], lines[min(bisect_right(ends, high), len(lines) - 1)][1])
+                    return lines[bisect_right(ends, low)][0], lines[min(bisect_right(ends, high), len(lines) - 1)][1]
 
-                yield Layer(text, origin, (*layer.layers, "base64", *["compressed"] * depth))
+                yield Layer(text, (*layer.layers, "base64", *["compressed"] * depth), layer, within)
 
 
 def unwrapped(layer: Layer) -> Iterator[Layer]:
     """The layers directly inside one layer."""
+    for sign, name in (("%", "url"), ("\\", "unicode")):
+        if sign in layer.text and (inner := _escaped(layer, _DEEP[sign], name, lambda _, sign=sign: sign)):
+            layer = inner
+            yield inner
     if "%" in layer.text and (inner := _escaped(layer, _URL, "url", lambda x: bytes.fromhex(x.replace("%", "")).decode("utf-8", "replace"))):
         yield inner
     if "\\" in layer.text and (inner := _escaped(layer, _UNICODE, "unicode", _utf16)):
@@ -221,7 +236,7 @@ def find_secrets(text: str | None) -> list[Secret]:
     """All credentials of a text in the order of start and kind; a span is given once per kind."""
     text = text or ""
     found = {(start, KINDS.index(kind), end): Secret(kind, start, end, text[start:end], ()) for kind, start, end in plain_secrets(text)}
-    opened, seen = [unwrapped(Layer(text, lambda start, end: (start, end), ()))], set()
+    opened, seen = [unwrapped(Layer(text))], set()
     while opened:
         inner = next(opened[-1], None)
         if inner is None:
@@ -256,7 +271,8 @@ SECRETS = "array<struct<kind: string, start: bigint, end: bigint, value: string,
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id, secrets`` per document: the credentials of its whole text with their original spans.
 
-    Null and empty texts have none, repeated rows give equal lists, and other columns are ignored.
+    Null and empty texts have none, repeated rows give equal lists, an empty table gives no rows, and other columns are
+    ignored. Texts of any length and encodings of any depth are read whole.
     """
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("layers", pa.list_(pa.string()))]))
 
@@ -269,7 +285,10 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
-    """All rows and columns, with the credentials in ``text`` replaced; null texts stay null."""
+    """All rows and columns, with the credentials in ``text`` replaced by marks.
+
+    Null and empty texts stay as they are, repeated rows stay repeated and equal, and an empty table stays empty.
+    """
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
