@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tessera.session import work_root
 
 
-def running_total(df: DataFrame, by: Sequence[str], order: Sequence[Column], col: str, name: str) -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.withColumn(name, F.sum(col).over(w))
-
-
-def moving_average_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column], col: str, n: int, name: str) -> DataFrame:
-    """Mean over the last n rows (a row frame, not a time range)."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(-(n - 1), Window.currentRow)
-    return df.withColumn(name, F.avg(col).over(w))
-
-
 def daily_range_average(df: DataFrame, by: Sequence[str], day: str, col: str, days: int, name: str) -> DataFrame:
     """Mean of ``col`` over rows dated ``day - days .. day`` (value range, both ends inclusive).
 
@@ -152,3 +141,40 @@ def grouped_running_totals(df: DataFrame, by: Sequence[str], order: Sequence[Col
     return out.withColumns({total: F.col("_lsum") + F.col("_osum"), ordinal: F.col("_lrn") + F.col("_on")}).drop(
         "_pid", "_lsum", "_lrn", "_osum", "_on"
     )
+
+
+def last_rows(df: DataFrame, by: Sequence[str], ordinal: str, n: int, aggs: dict[str, Callable[[WindowSpec], Column]], piece: int = 100_000) -> DataFrame:
+    """Aggregates over each row and the ``n - 1`` before it in its group, by the dense row number ``ordinal``.
+
+    A group is cut into pieces of ``piece`` rows that are windowed apart, each with the last ``n - 1`` rows of the
+    piece before it, so a group that holds most of the table is spread over many tasks.
+    """
+    own = F.floor((F.col(ordinal) - 1) / piece)
+    left = piece - 1 - F.pmod(F.col(ordinal) - 1, F.lit(piece))  # rows of the piece still to come
+    reach = own + F.ceil(F.greatest(F.lit(0), n - 1 - left) / piece)
+    dealt = df.withColumn("_own", own).withColumn("_piece", F.explode(F.sequence("_own", reach)))
+    w = Window.partitionBy(*by, "_piece").orderBy(ordinal).rowsBetween(-(n - 1), Window.currentRow)
+    framed = dealt.withColumns({name: agg(w) for name, agg in aggs.items()})
+    return framed.where(F.col("_piece") == F.col("_own")).drop("_piece", "_own")
+
+
+def equal_runs(df: DataFrame, by: Sequence[str], order: Sequence[Column], value: str, length: str = "run_length") -> DataFrame:
+    """Longest stretches of neighbouring rows with one value, as ``by, value, length``; ``order`` must be total in a group.
+
+    Rows are range-partitioned, so a large group spans several tasks. Each task finds the runs of its own part; only the
+    first and last run of a part can go on in the next, and those few rows are joined per group.
+    """
+    part = ["_pid", *by]
+    parted = _range_partitioned(df.select(*by, value, *[c.alias(f"_o{i}") for i, c in enumerate(order)]), [F.col(c) for c in by] + [F.col(f"_o{i}") for i in range(len(order))])
+    w = Window.partitionBy(*part).orderBy(*[f"_o{i}" for i in range(len(order))])
+    starts = (F.row_number().over(w) == 1) | ~F.lag(value).over(w).eqNullSafe(F.col(value))
+    numbered = parted.withColumn("_start", starts.cast("int")).withColumn("_run", F.sum("_start").over(w))
+    runs = numbered.groupBy(*part, "_run", value).agg(F.count(F.lit(1)).alias(length))
+    ends = runs.groupBy(*part).agg(F.max("_run").alias("_last"))
+    runs = runs.join(ends, part)
+    inner = (F.col("_run") > 1) & (F.col("_run") < F.col("_last"))
+    w = Window.partitionBy(*by).orderBy("_pid", "_run")
+    follows = (F.lag("_pid").over(w) != F.col("_pid")) & F.lag(value).over(w).eqNullSafe(F.col(value))
+    edges = runs.where(~inner).withColumn("_new", F.when(follows, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+    joined = edges.groupBy(*by, value, "_run").agg(F.sum(length).alias(length))
+    return runs.where(inner).select(*by, value, length).unionByName(joined.select(*by, value, length))
