@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -54,17 +54,14 @@ def dedup_replays(df: DataFrame, keys: Sequence[str], arrival_ts: str, horizon:
     return df.withWatermark(arrival_ts, horizon).dropDuplicatesWithinWatermark(list(keys))
 
 
-def interval_join(
-    left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, within: str, how: str = "inner"
-) -> DataFrame:
-    """Stream-stream join where ``right_ts <= left_ts <= right_ts + within`` on an equal key.
+def merged_sessions(parts: DataFrame, key: str, start: str, end: str, aggs: dict[str, Column]) -> DataFrame:
+    """Joins partial sessions that touch or overlap; ``end`` includes the gap that closes a session.
 
-    Both inputs must carry watermarks; the time bounds let Spark drop join
-    state once the other side's watermark has passed the interval.
+    Whatever share of the events each part has seen, in whatever order, the result is the sessions of all of them.
     """
-    cond = (
-        (left[key] == right[f"r_{key}"])
-        & (left[left_ts] >= right[right_ts])
-        & (left[left_ts] <= right[right_ts] + F.expr(f"INTERVAL {within}"))
-    )
-    return left.join(right, cond, how)
+    w = Window.partitionBy(key).orderBy(start, end)
+    reach = F.max(end).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    opened = parts.withColumn("_new", F.when(F.col(start) <= reach, 0).otherwise(1))
+    numbered = opened.withColumn("_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    found = numbered.groupBy(key, "_session").agg(F.min(start).alias(start), F.max(end).alias(end), *[c.alias(n) for n, c in aggs.items()])
+    return found.drop("_session")

@@ -121,3 +121,37 @@ def test_rerun_with_state_dir_resumes_without_duplicates(spark, root, tmp_path):
     a = bag(streams.event_daily_watermarked(spark, root, state_dir=daily_state).collect())
     b = bag(streams.event_daily_watermarked(spark, root, state_dir=daily_state).collect())
     assert a == b and len(a) > 0
+
+
+def _reversed_root(spark, root, parts: int = 4) -> str:
+    """The streamed tables as several files each, the latest arrivals landed first."""
+    folder = fresh_path(spark, "stream_tests", "reversed")
+    t = Tables(spark, root)
+    for name, order in (("candidate_events", "received_at"), ("job_postings", "load_timestamp")):
+        sliced = getattr(t, name).withColumn("_slice", F.ntile(parts).over(Window.orderBy(F.desc(order))))
+        for i in range(1, parts + 1):
+            sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+    t.posting_changes.write.parquet(f"{folder}/posting_changes.parquet")
+    return folder
+
+
+def test_files_out_of_order_lose_no_rows(spark, root, duck):
+    folder = _reversed_root(spark, root)
+    for name in ("event_stream_dedup", "apply_interval_join", "event_session_windows", "apply_temporal_enrich"):
+        got = getattr(streams, name)(spark, folder, max_files_per_trigger=1)
+        want = duck.sql(getattr(streams, f"{name.upper()}_SQL"))
+        assert got.columns == want.columns and bag(got.collect()) == bag(want.fetchall()), name
+
+
+def test_restarted_join_and_sessions_add_nothing(spark, root, tmp_path):
+    for name in ("apply_interval_join", "event_session_windows"):
+        state = str(tmp_path / name)
+        first, again = (bag(getattr(streams, name)(spark, root, state_dir=state).collect()) for _ in range(2))
+        assert first == again and first
+
+
+def test_backpressure_bounds_events_per_batch(spark, root):
+    total = Tables(spark, root).candidate_events.count()
+    rows = streams.stream_backpressure(spark, root, limit_rows=total // 5).collect()
+    assert sum(r.rows for r in rows) == total and max(r.rows for r in rows) <= total // 5 and len(rows) >= 5
+    assert {r.pause for r in rows} == {True, False}
