@@ -10,6 +10,7 @@ from tessera.operators import modelling as md
 from tessera.operators.relational import latest_per_key
 from tessera.plans.common import current_postings
 from tessera.session import fresh_path
+from tessera.sources.state import JobState
 from tessera.sources.tables import Tables
 
 ATTRS = ["job_title_short", "salary_year_avg", "job_location", "job_work_from_home"]
@@ -275,16 +276,20 @@ def incremental_extract(changes: DataFrame, mark) -> tuple[DataFrame, DataFrame]
     return batch, new_mark
 
 
-def incremental_extract_changes(spark: SparkSession, root: str, mark: str | None = "2024-10-01 00:00:00") -> DataFrame:
-    """Changes above the stored mark; the batch is written before the mark advances."""
+def incremental_extract_changes(spark: SparkSession, root: str, mark: str | None = "2024-10-01 00:00:00", state_dir: str | None = None) -> DataFrame:
+    """Changes above the stored mark; the batch is written before the mark advances.
+
+    With ``state_dir`` a run starts from the mark that the last one stored there; ``mark`` is that of the first run.
+    """
     cols = ["change_id", "job_id", "operation_type", "changed_at", "salary_year_avg", "job_location"]
-    batch, new_mark = incremental_extract(_changes(spark, root).select(*cols), mark)
-    batch_path = fresh_path(spark, "incremental_extract_changes", "batch")
-    batch.write.parquet(batch_path)
-    written = spark.read.parquet(batch_path)
-    state = written.agg(F.coalesce(F.max("changed_at"), F.lit(mark).cast("timestamp")).alias("new_mark"))
-    state.withColumn("pipeline_name", F.lit("posting_changes")).write.parquet(fresh_path(spark, "incremental_extract_changes", "state"))
-    return written.join(F.broadcast(state), how="inner").select(*cols, "new_mark")
+    state = JobState(spark, "incremental_extract_changes", state_dir)
+    mark = state.last.get("new_mark", mark)
+    batch, _ = incremental_extract(_changes(spark, root).select(*cols), mark)
+    batch.write.parquet(state.path("batch"))
+    written = spark.read.parquet(state.path("batch"))
+    _, new_mark = incremental_extract(written, mark)
+    stored_mark = state.record(new_mark.withColumn("pipeline_name", F.lit("posting_changes"))).select("new_mark")
+    return written.join(F.broadcast(stored_mark), how="inner").select(*cols, "new_mark")
 
 
 INCREMENTAL_EXTRACT_CHANGES_SQL = """SELECT change_id, job_id, operation_type, changed_at, salary_year_avg, job_location,
@@ -306,23 +311,23 @@ def outbox_batch(changes: DataFrame, published_lsn: int, as_of) -> DataFrame:
 
 
 def outbox_publish_batch(
-    spark: SparkSession, root: str, published_lsn: int = 10000, as_of: str = "2024-12-31 00:00:00", retention_days: int = 7
+    spark: SparkSession, root: str, published_lsn: int = 10000, as_of: str = "2024-12-31 00:00:00", retention_days: int = 7, state_dir: str | None = None
 ) -> DataFrame:
-    """Build the outbox batch, write it, then mark it published and purge old published entries.
+    """Builds the outbox batch of changes not yet published and purges old published entries.
 
-    The outbox table gets the batch first; the published mark is written only
-    after that write, and the purged outbox (published entries older than
-    ``retention_days`` before ``as_of`` removed) goes to a new location.
+    The new outbox holds the batch and what earlier runs published within ``retention_days`` before ``as_of``; only after
+    it is written does the published mark advance. With ``state_dir`` a run continues from the last one's mark and outbox.
     """
     ts = F.lit(as_of).cast("timestamp")
+    state = JobState(spark, "outbox_publish_batch", state_dir)
+    published_lsn = state.last.get("published_lsn", published_lsn)
     entries = outbox_batch(_changes(spark, root), published_lsn, ts)
-    box = fresh_path(spark, "outbox_publish_batch", "outbox")
-    entries.write.parquet(box)
-    written = spark.read.parquet(box)
-    mark = written.agg(F.coalesce(F.max("source_lsn"), F.lit(published_lsn)).alias("published_lsn"))
-    mark.write.parquet(fresh_path(spark, "outbox_publish_batch", "published_mark"))
-    purged = written.where(F.col("changed_at") >= ts - F.expr(f"INTERVAL {int(retention_days)} DAYS"))
-    purged.write.parquet(fresh_path(spark, "outbox_publish_batch", "outbox_purged"))
+    entries.write.parquet(state.path("batch"))
+    written = spark.read.parquet(state.path("batch"))
+    earlier = state.earlier("outbox")
+    box = written if earlier is None else written.unionByName(earlier.where(F.col("changed_at") >= ts - F.make_dt_interval(F.lit(retention_days))))
+    box.write.parquet(state.path("outbox"))
+    state.record(written.agg(F.coalesce(F.max("source_lsn"), F.lit(published_lsn)).cast("bigint").alias("published_lsn")))
     return written.select("change_id", "job_id", "event_type", "payload")
 
 
@@ -344,12 +349,10 @@ def dataset_fingerprint(df: DataFrame) -> DataFrame:
     return out.select("row_count", F.lit(schema_text).alias("schema_text"), digest.alias("content_hash"))
 
 
-def posting_changes_fingerprint(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of the change feed, appended to a version log with a version number."""
-    rec = dataset_fingerprint(_changes(spark, root))
-    log = fresh_path(spark, "dataset_fingerprint", "version_log")
-    rec.withColumn("version", F.lit(1)).write.mode("append").parquet(log)
-    return spark.read.parquet(log).select("row_count", "schema_text", "content_hash")
+def posting_changes_fingerprint(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Fingerprint of the change feed, appended to the version log in ``state_dir`` with the next version number."""
+    record = JobState(spark, "dataset_fingerprint", state_dir).record(dataset_fingerprint(_changes(spark, root)))
+    return record.select("row_count", "schema_text", "content_hash")
 
 
 def version_at(postings: DataFrame, ts: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
-from tessera.session import ensure_utc, fresh_path
+from tessera.session import ensure_utc, fresh_path, path_exists
 
 END_OF_INPUT = dt.datetime(2999, 1, 1)
 
@@ -48,7 +48,7 @@ class TableStream:
         self.time_cols = list(time_cols)
         self.schema = spark.read.parquet(path).schema
         self.control = control or fresh_path(spark, job, "control")
-        if not _exists(spark, self.control):
+        if not path_exists(spark, self.control):
             spark.createDataFrame([], self.schema).write.parquet(self.control)
         self.max_files = max_files_per_trigger
 
@@ -70,12 +70,6 @@ class TableStream:
         self.spark.createDataFrame([row], self.schema).write.mode("append").parquet(self.control)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def stream_location(spark: SparkSession, job: str, part: str, state_dir: str | None) -> str:
     """Where a stream job keeps one of its folders: under ``state_dir`` when the caller gives one
     (so a rerun resumes from the same checkpoint and sink), else a fresh folder for this run."""
@@ -137,7 +131,7 @@ def distinct_sink(
 def stored_days(spark: SparkSession, path: str, schema: StructType, day: str, days: Sequence[dt.date]) -> DataFrame:
     """Rows of the given days from a store in folders ``batch=<id>/<day>=<date>``; none if nothing is stored yet."""
     schema = StructType([*schema.fields, StructField("batch", IntegerType()), StructField(day, DateType())])
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).where(F.col(day).isin(list(days)))
 
