@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Salary band with a fall-through label for missing salaries.
+# Lower edges and labels of the bands; lower and missing salaries are 'Entry'.
 SALARY_BAND_FUNCTION = """CREATE OR REPLACE TEMPORARY FUNCTION salary_band(salary DECIMAL(10,2))
 RETURNS STRING
-RETURN CASE WHEN salary >= 150000 THEN 'Senior' WHEN salary >= 100000 THEN 'Mid' WHEN salary >= 0 THEN 'Junior' ELSE 'Entry' END"""
+RETURN CASE WHEN salary >= 150000 THEN 'Senior' WHEN salary >= 100000 THEN 'Mid' WHEN salary >= 60000 THEN 'Junior' ELSE 'Entry' END"""
 
 
 def register_posting_functions(spark: SparkSession, postings_view: str) -> None:

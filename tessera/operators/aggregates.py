@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.windows import grouped_running_totals
+
 
 def grouping_sets(df: DataFrame, sets: Sequence[Sequence[str]], aggs: Sequence[Column], level: str = "level") -> DataFrame:
     """Chosen groupings in one pass; ``level`` is ``GROUPING_ID()`` so totals
@@ -31,74 +33,44 @@ def rollup(df: DataFrame, dims: Sequence[str], aggs: Sequence[Column], level: st
     return df.rollup(*dims).agg(*aggs, F.grouping_id().alias(level))
 
 
-def exact_quantiles(
-    df: DataFrame, by: Sequence[str], col: str, specs: Mapping[str, tuple[float, str]], accuracy: int = 10000
-) -> DataFrame:
-    """Exact quantiles per group without holding a group in memory.
+def exact_quantiles(df: DataFrame, by: Sequence[str], col: str, specs: Mapping[str, tuple[float, str]]) -> DataFrame:
+    """Exact quantiles per group without holding a group, or its tied values, in one task.
 
     ``specs`` maps an output name to ``(p, "cont")`` -- interpolated at
     0-based position p*(n-1) -- or ``(p, "disc")`` -- the value at 1-based
     rank ceil(p*n).  NULLs are ignored.
 
-    Pass 1 computes, per group, the count, the range and a mergeable
-    quantile sketch (``percentile_approx``) whose rank error is at most
-    n/accuracy; asking it for p -/+ 3/accuracy gives two data values that
-    bracket the wanted rank with a margin of at least 2n/accuracy ranks.
-    Groups of at most ``accuracy`` values use their whole range instead.
-    Pass 2 counts the values below the lower bracket and collects only the
-    values inside it (at most about 6n/accuracy, or ``accuracy``, per group),
-    which are sorted to read the exact value.  Both passes aggregate
-    map-side, so a group holding a third of all rows is still spread over
-    every task.
+    Rows are counted per distinct value, map-side first; running counts over
+    the range-partitioned values give each value the ranks it covers, and the
+    value at a wanted rank is the least one whose running count exceeds it.
     """
-    names = list(specs)
-    margin = 3.0 / accuracy
-    probs = []
-    for n in names:
-        p = specs[n][0]
-        probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    x = F.col(col).cast("double")
-    data = df.where(F.col(col).isNotNull()).select(*by, x.alias("_x"))
-    stats = data.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_x").alias("_min"), F.max("_x").alias("_max"),
-        F.percentile_approx("_x", probs, accuracy).alias("_b"),
-    )
-    small = F.col("n") <= accuracy
-    aggs = []
-    for i, n in enumerate(names):
-        lo = F.when(small, F.col("_min")).otherwise(F.col("_b")[2 * i])
-        hi = F.when(small, F.col("_max")).otherwise(F.col("_b")[2 * i + 1])
-        aggs.append(F.count_if(F.col("_x") < lo).alias(f"_below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi), F.col("_x")))).alias(f"_in{i}"))
-    joined = data.join(stats, list(by)) if by else data.join(F.broadcast(stats), how="inner")
-    picked = joined.groupBy(*by, "n").agg(*aggs)
-    out = []
-    for i, n in enumerate(names):
-        p, kind = specs[n]
-        below, inside = F.col(f"_below{i}"), F.col(f"_in{i}")
+    group = F.struct(*by) if by else F.struct(F.lit(0))
+    data = df.where(F.col(col).isNotNull()).select(group.alias("_g"), F.col(col).cast("double").alias("_x"))
+    values = data.groupBy("_g", "_x").agg(F.count(F.lit(1)).alias("_rows"))
+    running = grouped_running_totals(values, ["_g"], [F.col("_x")], "_rows", "_upto", "_no")
+    totals = running.groupBy("_g").agg(F.max("_upto").alias("n"))
+    at = lambda rank: F.min(F.when(F.col("_upto") > rank, F.col("_x")))
+    aggs, out = [], []
+    for i, (name, (p, kind)) in enumerate(specs.items()):
         if kind == "disc":
-            t = F.ceil(F.lit(p) * F.col("n")).cast("long") - 1
-            t = F.greatest(t, F.lit(0))
-            out.append(F.element_at(inside, (t - below + 1).cast("int")).alias(n))
+            aggs.append(at(F.greatest(F.ceil(F.lit(p) * F.col("n")) - 1, F.lit(0))).alias(f"_v{i}"))
+            out.append(F.col(f"_v{i}").alias(name))
         else:
-            pos = F.lit(p) * (F.col("n") - 1)
-            t0 = F.floor(pos).cast("long")
-            t1 = F.ceil(pos).cast("long")
-            v0 = F.element_at(inside, (t0 - below + 1).cast("int"))
-            v1 = F.element_at(inside, (t1 - below + 1).cast("int"))
-            out.append((v0 + (v1 - v0) * (pos - t0)).alias(n))
-    return picked.select(*by, "n", *out)
+            position = F.lit(p) * (F.col("n") - 1)
+            aggs += [at(F.floor(position)).alias(f"_v{i}"), at(F.ceil(position)).alias(f"_w{i}")]
+            out.append((F.col(f"_v{i}") + (F.col(f"_w{i}") - F.col(f"_v{i}")) * (position - F.floor(position))).alias(name))
+    picked = running.join(totals, "_g").groupBy("_g", "n").agg(*aggs)
+    return picked.select(*[F.col("_g")[c].alias(c) for c in by], "n", *out)
 
 
 def percentiles(
     df: DataFrame, by: Sequence[str], col: str, ps: Mapping[str, float], discrete: Mapping[str, float] | None = None,
-    accuracy: int = 10000,
 ) -> DataFrame:
     """Exact percentiles per group, NULLs ignored: ``ps`` interpolated (position p*(n-1)),
     ``discrete`` as PostgreSQL ``percentile_disc`` (rank ceil(p*n)).  See :func:`exact_quantiles`."""
     specs = {name: (p, "cont") for name, p in ps.items()}
     specs.update({name: (p, "disc") for name, p in (discrete or {}).items()})
-    return exact_quantiles(df, by, col, specs, accuracy)
+    return exact_quantiles(df, by, col, specs)
 
 
 def approx_quantiles(df: DataFrame, by: Sequence[str], col: str, ps: Mapping[str, float], accuracy: int = 10000) -> DataFrame:

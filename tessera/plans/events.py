@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import aggregates as agg
 from tessera.operators import events as ev
 from tessera.operators.joins import salted_join
+from tessera.plans.changes import SCD2_CTE, scd2_history
 from tessera.plans.common import current_postings, distinct_events
 from tessera.session import fresh_path
 from tessera.sources.files import write_report
@@ -616,3 +617,32 @@ DAILY_WITHDRAWAL_RATE_SQL = f"""WITH {DISTINCT_EVENTS_CTE}
 SELECT {UTC_DAY} AS day, count(*) AS application_events,
   CAST(count(*) FILTER (WHERE event_type = 'withdraw') AS DOUBLE) / count(*) AS withdrawal_rate
 FROM ev WHERE event_type IN ('apply', 'withdraw') AND job_id IS NOT NULL GROUP BY ALL"""
+
+
+def application_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Applications with their posting and features as they were known then, labelled by whether an interview followed.
+
+    Interviews are reduced to the last one per candidate and posting before they meet the applications.
+    """
+    t = Tables(spark, root)
+    events = t.candidate_events.where("job_id IS NOT NULL")
+    apps = distinct_events(events.where("event_type = 'apply'")).select("event_id", "candidate_id", "job_id", "event_timestamp")
+    attrs = ["job_location", "job_work_from_home", "salary_year_avg"]
+    versions = scd2_history(t.posting_changes).select(F.col("job_id").alias("_job"), "valid_from", "valid_to", *attrs)
+    valid = (F.col("valid_from") <= F.col("event_timestamp")) & (F.col("valid_to").isNull() | (F.col("event_timestamp") < F.col("valid_to")))
+    known = apps.join(versions, (F.col("job_id") == F.col("_job")) & valid, "left").drop("_job", "valid_from", "valid_to")
+    interviews = events.where("event_type = 'interview'").groupBy("candidate_id", "job_id").agg(F.max("event_timestamp").alias("_interview"))
+    labelled = known.join(interviews, ["candidate_id", "job_id"], "left").join(apply_features_asof(spark, root).drop("job_id", "event_timestamp"), "event_id")
+    interviewed = F.coalesce(F.col("_interview") > F.col("event_timestamp"), F.lit(False))
+    return labelled.select("event_id", "candidate_id", "job_id", "event_timestamp", *attrs, *FEATURES, interviewed.alias("interviewed"))
+
+
+APPLICATION_TRAINING_SET_SQL = f"""WITH ch AS (SELECT * FROM posting_changes), {SCD2_CTE},
+feat AS ({APPLY_FEATURES_ASOF_SQL}),
+apps AS (SELECT DISTINCT event_id, candidate_id, job_id, event_timestamp FROM candidate_events WHERE event_type = 'apply' AND job_id IS NOT NULL)
+SELECT p.event_id, p.candidate_id, p.job_id, p.event_timestamp, v.job_location, v.job_work_from_home, v.salary_year_avg,
+  feat.views_7d, feat.apply_rate_7d, feat.salary_zscore, feat.company_rating,
+  EXISTS (SELECT 1 FROM candidate_events i WHERE i.event_type = 'interview' AND i.candidate_id = p.candidate_id AND i.job_id = p.job_id
+          AND i.event_timestamp > p.event_timestamp) AS interviewed
+FROM apps p JOIN feat ON feat.event_id = p.event_id
+LEFT JOIN ver v ON v.job_id = p.job_id AND v.valid_from <= p.event_timestamp AND (v.valid_to IS NULL OR p.event_timestamp < v.valid_to)"""

@@ -5,11 +5,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.modelling import hash_diff, surrogate_key
 from tessera.operators.relational import delete_where, latest_per_key, update_where
+from tessera.plans.changes import dataset_fingerprint
 from tessera.session import fresh_path, stored
 from tessera.sources import files
 from tessera.sources.tables import Tables
@@ -252,3 +253,91 @@ r AS (
   UNION ALL SELECT 'sat_job', job_id, NULL, ts FROM v WHERE n = 1 OR a IS DISTINCT FROM pa OR b IS DISTINCT FROM pb OR c IS DISTINCT FROM pc
   UNION ALL SELECT 'sat_company', NULL, company_id, updated_at FROM companies)
 SELECT * FROM r WHERE loaded_at >= TIMESTAMPTZ '2024-07-01 00:00:00+00'"""
+
+
+# ---------------------------------------------------------------- event log compaction
+
+
+def write_daily_loads(events: DataFrame, path: str) -> None:
+    """Stores events by event day, the rows of each arrival day in files of their own, as daily loads leave them."""
+    arrived = F.to_date("received_at")
+    first = events.agg(F.min(arrived).alias("first"), F.max(arrived).alias("last")).first()
+    days = 1 if first["first"] is None else (first["last"] - first["first"]).days + 1
+    dealt = events.withColumn("event_day", F.to_date("event_timestamp")).repartitionById(days, F.datediff(arrived, F.lit(first["first"])))
+    dealt.write.partitionBy("event_day").parquet(path)
+
+
+def data_files(table: DataFrame, partition: str) -> DataFrame:
+    """Rows and bytes of every data file of a stored table."""
+    return table.groupBy(partition, F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max("_metadata.file_size").alias("bytes")
+    )
+
+
+def small_file_partitions(listed: DataFrame, partition: str, small_bytes: int) -> DataFrame:
+    """Partitions with several files below ``small_bytes``, and how many files of about twice that size they need."""
+    per = listed.groupBy(partition).agg(F.sum("bytes").alias("_bytes"), F.count_if(F.col("bytes") < small_bytes).alias("_small"))
+    return per.where(F.col("_small") > 1).select(partition, F.greatest(F.lit(1), F.floor(F.col("_bytes") / (2 * small_bytes))).cast("int").alias("parts"))
+
+
+def event_log_compaction(spark: SparkSession, root: str, small_mb: int = 50) -> DataFrame:
+    """Merges the small files that daily loads leave in an event log, rewriting only the days that have several of them.
+
+    Returns per event day its rows, its files before and after, and whether it was rewritten. The log is checked to hold
+    the same rows before and after.
+    """
+    path = fresh_path(spark, "event_log_compaction", "events")
+    write_daily_loads(Tables(spark, root).candidate_events, path)
+    before = stored(data_files(spark.read.parquet(path), "event_day"), "event_log_files")
+    crowded = stored(small_file_partitions(before, "event_day", small_mb << 20), "event_log_crowded_days")
+    log = spark.read.parquet(path)
+    fingerprint = dataset_fingerprint(log).first()
+    merged = stored(log.join(F.broadcast(crowded), "event_day"), "event_log_merged").withColumn("_part", F.pmod(F.xxhash64("event_id", "stream_offset"), F.col("parts")))
+    merged.repartition("event_day", "_part").drop("_part", "parts").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("event_day").parquet(path)
+    compacted = spark.read.parquet(path)
+    if dataset_fingerprint(compacted.select(log.columns)).first() != fingerprint:
+        raise AssertionError("compaction changed the rows")
+    count = lambda files, name: files.groupBy("event_day").agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias(name))
+    result = count(before, "files_before").join(count(data_files(compacted, "event_day"), "files_after").drop("rows"), "event_day")
+    result = result.join(F.broadcast(crowded.select("event_day", F.lit(True).alias("rewritten"))), "event_day", "left")
+    return stored(result.fillna(False, ["rewritten"]), "event_log_compaction")
+
+
+# ---------------------------------------------------------------- merged duplicates
+
+
+def merge_duplicates(staff: DataFrame, key: str, same: Column, parent: str) -> DataFrame:
+    """Keeps the row with the smallest key of those that agree in ``same``, and points references to the others to it.
+
+    NULL in ``same`` agrees with nothing. A reference that would lead a row to itself becomes NULL. Adds ``merged_ids``,
+    the deleted keys, and ``reports_moved``, how many rows were pointed to this one.
+    """
+    groups = staff.select(same.alias("_same"), key).where("_same IS NOT NULL").groupBy("_same").agg(F.sort_array(F.collect_set(key)).alias("_ids"))
+    groups = stored(groups.where(F.size("_ids") > 1).select(F.col("_ids")[0].alias("_kept"), F.slice("_ids", 2, F.size("_ids")).alias("merged_ids")), "merged_duplicates")
+    moved = groups.select(F.explode("merged_ids").alias("_gone"), F.col("_kept").alias("_to"))
+    left = staff.join(moved.select(F.col("_gone").alias(key)), key, "left_anti").join(moved, F.col(parent) == F.col("_gone"), "left")
+    led = F.when(F.col("_to").isNull(), F.col(parent)).when(F.col("_to") != F.col(key), F.col("_to"))
+    changed = left.withColumn(parent, led)
+    reports = changed.where(F.col("_to").isNotNull() & F.col(parent).isNotNull()).groupBy(F.col(parent).alias("_kept")).agg(F.count(F.lit(1)).alias("reports_moved"))
+    out = changed.drop("_gone", "_to").join(groups.withColumnRenamed("_kept", key), key, "left").join(reports.withColumnRenamed("_kept", key), key, "left")
+    ids = F.coalesce("merged_ids", F.array().cast(groups.schema["merged_ids"].dataType))
+    return out.withColumns({"merged_ids": ids, "reports_moved": F.coalesce("reports_moved", F.lit(0).cast("bigint"))})
+
+
+def staff_duplicates_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Staff recorded more than once under one email address, merged into the row with the smallest id."""
+    email = F.nullif(F.lower(F.trim("email")), F.lit(""))
+    merged = merge_duplicates(Tables(spark, root).employees, "employee_id", email, "manager_id")
+    written = stored(merged, "staff_duplicates_merge")
+    return written.select("employee_id", "name", "email", "manager_id", "merged_ids", "reports_moved")
+
+
+STAFF_DUPLICATES_MERGE_SQL = """WITH e AS (SELECT *, nullif(lower(trim(email)), '') AS k FROM employees),
+g AS (SELECT *, CASE WHEN k IS NULL THEN employee_id ELSE min(employee_id) OVER (PARTITION BY k) END AS kept FROM e),
+m AS (SELECT a.employee_id, a.name, a.email, b.kept <> b.employee_id AS moved,
+        CASE WHEN b.kept IS NULL OR b.kept = b.employee_id THEN a.manager_id WHEN b.kept <> a.employee_id THEN b.kept END AS manager_id
+      FROM g a LEFT JOIN g b ON b.employee_id = a.manager_id WHERE a.kept = a.employee_id)
+SELECT employee_id, name, email, manager_id,
+  coalesce((SELECT list(g.employee_id ORDER BY g.employee_id) FROM g WHERE g.kept = m.employee_id AND g.employee_id <> m.employee_id), []) AS merged_ids,
+  (SELECT count(*) FROM m r WHERE r.moved AND r.manager_id = m.employee_id) AS reports_moved
+FROM m"""

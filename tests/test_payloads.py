@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from helpers import bag
-from tessera.plans import payloads, reports
+from tessera.plans import dictionary, payloads, reports
 from tessera.plans.common import current_postings
 from tessera.session import fresh_path
 from tessera.sources.files import write_bucketed
@@ -101,3 +101,16 @@ def test_bucketed_tables_join_without_exchange(spark, root):
     assert found.count() > 0 and "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
     spark.sql("DROP TABLE test_job_postings")
     spark.sql("DROP TABLE test_candidate_events")
+
+
+def test_dictionary_has_every_column(spark, root, duck):
+    got = {(r.table_name, r.column_name): r for r in dictionary.warehouse_data_dictionary(spark, root).collect()}
+    for name, texts in dictionary.DESCRIPTIONS.items():
+        columns = [c[0] for c in duck.sql(f"DESCRIBE {name}").fetchall()]
+        assert columns == list(texts)
+        counts = duck.sql(f"SELECT count(*), {', '.join(f'count(*) - count({c})' for c in columns)} FROM {name}").fetchall()[0]
+        for i, c in enumerate(columns):
+            row = got.pop((name, c))
+            assert (row.position, row.rows, row.null_rows, row.description) == (i + 1, counts[0], counts[i + 1], texts[c])
+    assert not got
+    assert spark.sql("DESCRIBE described_fx_rates").first()["comment"] == dictionary.DESCRIPTIONS["fx_rates"]["currency_code"]

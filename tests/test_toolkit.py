@@ -198,7 +198,7 @@ def test_exact_quantiles_large_groups_match_numpy(spark):
     rows = [(g, float(v)) for g, vals in groups.items() for v in vals] + [("hot", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
     specs = {"p10": (0.1, "cont"), "med": (0.5, "cont"), "p95d": (0.95, "disc"), "p99": (0.99, "cont")}
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", specs, accuracy=50).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", specs).collect()}
     for g, vals in groups.items():
         xs = np.sort(vals.astype(float))
         n = len(xs)

@@ -118,3 +118,28 @@ def test_whole_words_in_queries(spark):
     spark.createDataFrame(rows, "query_id long, user_name string, bytes_scanned long, query_text string").write.parquet(f"{root}/query_history.parquet")
     got = {r.query_id: (r.select_star, r.leading_wildcard) for r in reports.query_text_audit(spark, root).collect()}
     assert got == {0: (True, False), 3: (False, True), 4: (False, True), 7: (True, False)}
+
+
+def test_compaction_rewrites_crowded_days_once(spark, root):
+    got = upkeep.event_log_compaction(spark, root).collect()
+    arrivals = Tables(spark, root).candidate_events.groupBy(F.to_date("event_timestamp").alias("day")).agg(
+        F.count("*").alias("n"), F.count_distinct(F.to_date("received_at")).alias("loads")).collect()
+    assert {(r.event_day, r.rows) for r in got} == {(r.day, r.n) for r in arrivals}
+    loads = {r.day: r.loads for r in arrivals}
+    assert all(r.files_before >= loads[r.event_day] and r.rewritten == (r.files_before > 1) and r.files_after == 1 for r in got)
+    assert any(r.rewritten for r in got)
+    files = [("a", 10), ("a", 20), ("b", 10), ("b", 200), ("c", 150), ("c", 160), ("d", 90), ("d", 95), ("d", 700)]
+    listed = spark.createDataFrame(files, "day string, bytes long")
+    assert bag(upkeep.small_file_partitions(listed, "day", 100).collect()) == bag([("a", 1), ("d", 4)])
+
+
+def test_merged_staff_keep_no_loose_ends(spark):
+    # made-up staff: 1, 3 and 6 are one person, whose manager is a record of themselves
+    rows = [(1, "a@x", 6), (2, "b@x", 3), (3, " A@x", 9), (4, None, 3), (5, None, 4), (6, "a@X ", 2), (7, " ", 99), (8, "", 8)]
+    staff = spark.createDataFrame(rows, "id long, email string, boss long")
+    merge = lambda table: upkeep.merge_duplicates(table, "id", F.nullif(F.lower(F.trim("email")), F.lit("")), "boss")
+    got = merge(staff)
+    want = [(1, "a@x", None, [3, 6], 2), (2, "b@x", 1, [], 0), (4, None, 1, [], 0), (5, None, 4, [], 0), (7, " ", 99, [], 0), (8, "", 8, [], 0)]
+    assert bag(got.select("id", "email", "boss", "merged_ids", "reports_moved").collect()) == bag(want)
+    again = merge(got.select("id", "email", "boss"))
+    assert bag(again.select("id", "email", "boss").collect()) == bag(got.select("id", "email", "boss").collect()) and again.where("size(merged_ids) > 0").isEmpty()
