@@ -3,6 +3,7 @@ duplicates and later deliveries to a data vault. Every job writes its tables to
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -219,9 +220,10 @@ def vault_rows(postings: DataFrame, companies: DataFrame, vault: dict[str, DataF
 def deliver_to_vault(spark: SparkSession, path: str, postings: DataFrame, companies: DataFrame, first: bool = False) -> dict[str, DataFrame]:
     """Adds a delivery to the vault stored at ``path`` and returns the added rows; stored rows are never touched."""
     vault = None if first else {name: spark.read.parquet(f"{path}/{name}") for name in VAULT_TABLES}
-    added = {name: stored(rows, f"vault_delivery/{name}") for name, rows in vault_rows(postings, companies, vault).items()}
-    for name, rows in added.items():
-        rows.write.mode("append").parquet(f"{path}/{name}")
+    delivery, added = uuid.uuid4().hex[:12], {}
+    for name, rows in vault_rows(postings, companies, vault).items():
+        rows.write.parquet(f"{path}/{name}/delivery={delivery}")
+        added[name] = spark.read.parquet(f"{path}/{name}/delivery={delivery}")
     return added
 
 

@@ -113,8 +113,8 @@ def distinct_sink(
     """foreachBatch writer that stores each key once, in whatever order rows arrive.
 
     Rows of a micro-batch whose key another batch has stored are left out; ``shape`` then works on the new rows. Copies
-    of a row are equal, so they share the UTC day of ``time``: the store is partitioned by it, and a batch reads the keys
-    of its own days only. No state grows with the stream, and no row is too late.
+    of a row are equal, so they share the UTC day of ``time``: the keys are stored in the order of days, and a batch reads
+    only files that hold its own. No state grows with the stream, and no row is too late.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -122,15 +122,15 @@ def distinct_sink(
         earlier = stored_days(batch.sparkSession, f"{sink}/keys", rows.select(*keys).schema, "_day", [r[0] for r in rows.select("_day").distinct().collect()])
         fresh = rows.join(earlier.where(F.col("batch") != batch_id).select(*keys), list(keys), "left_anti")
         shape(fresh.select(*batch.columns)).write.mode("overwrite").parquet(f"{sink}/rows/batch={batch_id}")
-        fresh.select(*keys, "_day").write.partitionBy("_day").mode("overwrite").parquet(f"{sink}/keys/batch={batch_id}")
+        fresh.select(*keys, "_day").sort("_day").write.mode("overwrite").parquet(f"{sink}/keys/batch={batch_id}")
         rows.unpersist()
 
     return write
 
 
 def stored_days(spark: SparkSession, path: str, schema: StructType, day: str, days: Sequence[dt.date]) -> DataFrame:
-    """Rows of the given days from a store in folders ``batch=<id>/<day>=<date>``; none if nothing is stored yet."""
-    schema = StructType([*schema.fields, StructField("batch", IntegerType()), StructField(day, DateType())])
+    """Rows of the given days from a store in folders ``batch=<id>``, sorted by day; none if nothing is stored yet."""
+    schema = StructType([*schema.fields, StructField(day, DateType()), StructField("batch", IntegerType())])
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).where(F.col(day).isin(list(days)))
