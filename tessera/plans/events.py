@@ -39,10 +39,11 @@ def candidate_reach_approx(spark: SparkSession, root: str, lg_k: int = 14) -> Da
     fixed-size, mergeable state per group.
     """
     e = _events(spark, root)
-    return e.groupBy("event_type", F.to_date("event_timestamp").alias("day")).agg(
-        F.hll_sketch_estimate(agg.sketch("candidate_id", lg_k)).cast("double").alias("candidates_est"),
-        F.count_distinct("event_id").alias("events"),
-    )
+    day = F.to_date("event_timestamp").alias("day")
+    reach = e.groupBy("event_type", day).agg(F.hll_sketch_estimate(agg.sketch("candidate_id", lg_k)).cast("double").alias("candidates_est"))
+    # apart from the sketches, which would otherwise be kept per event to count distinct events
+    exact = e.select("event_type", day, "event_id").distinct().groupBy("event_type", "day").agg(F.count(F.lit(1)).alias("events"))
+    return reach.join(exact, ["event_type", "day"])
 
 
 def daily_reach_sketches(events: DataFrame, lg_k: int = 14) -> DataFrame:
@@ -109,7 +110,7 @@ def event_metrics_replay(spark: SparkSession, root: str, since: str = "2024-07-0
     )
     stored = fresh_path(spark, "event_metrics_replay", "metrics_v1")
     old.write.parquet(stored)
-    replayed = daily_metrics(e).where(F.col("day") >= F.lit(since).cast("date"))
+    replayed = daily_metrics(e.where(F.col("event_timestamp") >= F.lit(since).cast("timestamp")))
     kept = spark.read.parquet(stored).where(F.col("day") < F.lit(since).cast("date"))
     merged = fresh_path(spark, "event_metrics_replay", "metrics_v2")
     # a daily summary is small: one file per day partition
@@ -314,9 +315,9 @@ QUALIFY rank() OVER (PARTITION BY candidate_id ORDER BY event_timestamp) = 1"""
 def apply_features_asof(spark: SparkSession, root: str, features: Sequence[str] = FEATURES) -> DataFrame:
     """Point-in-time feature values per application, NULL when the latest known value has expired.
 
-    Feature rows join applications on job_id with ``valid_from <= event time``
-    and the latest is picked per (application, feature); the hot posting is
-    split by AQE's skew join, and no window holds a whole posting.
+    Feature rows become validity intervals that end where the next value of the
+    posting's feature begins, so each application meets one row per feature; the
+    hot posting is split by AQE's skew join.
     """
     t = Tables(spark, root)
     apps = distinct_events(t.candidate_events.where((F.col("event_type") == "apply") & F.col("job_id").isNotNull())).select(
@@ -325,13 +326,12 @@ def apply_features_asof(spark: SparkSession, root: str, features: Sequence[str]
     feats = t.job_features.where(F.col("feature_name").isin(list(features))).select(
         F.col("job_id").alias("_job"), "feature_name", "feature_value", "feature_computed_at", "feature_valid_from", "feature_ttl_hours"
     )
-    cand = apps.join(feats, (apps["job_id"] == feats["_job"]) & (feats["feature_valid_from"] <= apps["event_timestamp"]))
-    order = F.struct("feature_valid_from", "feature_computed_at", "feature_value")
-    best = cand.groupBy("event_id", "feature_name").agg(
-        F.max_by(F.struct("feature_value", "feature_computed_at", "feature_ttl_hours", "event_timestamp"), order).alias("_b")
-    )
-    live = F.unix_micros(F.col("_b.event_timestamp")) < F.unix_micros(F.col("_b.feature_computed_at")) + F.col("_b.feature_ttl_hours").cast("bigint") * 3_600_000_000
-    best = best.select("event_id", "feature_name", F.when(live, F.col("_b.feature_value")).alias("_v"))
+    order = Window.partitionBy("_job", "feature_name").orderBy("feature_valid_from", "feature_computed_at", "feature_value")
+    ended = feats.withColumn("_next", F.lead("feature_valid_from").over(order)).where("_next IS NULL OR _next > feature_valid_from")
+    at = F.col("event_timestamp")
+    known = (F.col("job_id") == F.col("_job")) & (F.col("feature_valid_from") <= at) & (F.col("_next").isNull() | (at < F.col("_next")))
+    live = F.unix_micros(at) < F.unix_micros("feature_computed_at") + F.col("feature_ttl_hours").cast("bigint") * 3_600_000_000
+    best = apps.join(ended, known).select("event_id", "feature_name", F.when(live, F.col("feature_value")).alias("_v"))
     wide = best.groupBy("event_id").pivot("feature_name", list(features)).agg(F.first("_v"))
     out = apps.join(wide, "event_id", "left")
     return out.select("event_id", "job_id", "event_timestamp", *[F.col(f).cast("double").alias(f) for f in features])

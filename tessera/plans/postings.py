@@ -674,25 +674,22 @@ FROM cur"""
 def salary_to_usd(spark: SparkSession, root: str) -> DataFrame:
     """Salaries in US dollars at the latest reference rate on or before the posting date.
 
-    Rates become validity intervals ``[rate_date, next rate_date)`` per
-    currency; the rate table has a fixed size, so it is broadcast and each
-    posting matches at most one interval (no fan-out).
+    Each rate is repeated for the days until the next one, so a posting finds
+    its rate by currency and day; the filled table has one row per currency
+    and calendar day and is broadcast.
     """
     t = Tables(spark, root)
-    rates = t.fx_rates.dropDuplicates(["currency_code", "rate_date"])
-    w = Window.partitionBy("currency_code").orderBy("rate_date")
-    intervals = rates.select(
-        F.col("currency_code").alias("_ccy"), "rate_date", F.col("usd_per_unit").alias("rate"),
-        F.lead("rate_date").over(w).alias("_next"),
-    )
     cur = _current(spark, root).where(
         F.col("salary_year_avg").isNotNull() & F.col("salary_currency").isNotNull() & F.col("job_posted_date").isNotNull()
     )
-    cond = (
-        (F.col("salary_currency") == F.col("_ccy")) & (F.col("rate_date") <= F.col("job_posted_date"))
-        & (F.col("_next").isNull() | (F.col("job_posted_date") < F.col("_next")))
-    )
-    out = cur.join(F.broadcast(intervals), cond, "left")
+    rates = t.fx_rates.dropDuplicates(["currency_code", "rate_date"])
+    w = Window.partitionBy("currency_code").orderBy("rate_date")
+    last = t.job_postings.agg(F.max("job_posted_date").alias("_last"))
+    until = F.greatest(F.col("rate_date"), F.coalesce(F.date_sub(F.lead("rate_date").over(w), 1), F.col("_last")))
+    daily = rates.join(F.broadcast(last), how="inner").select(
+        F.col("currency_code").alias("salary_currency"), "rate_date", F.col("usd_per_unit").alias("rate"), until.alias("_until")
+    ).select("salary_currency", "rate_date", "rate", F.explode(F.sequence("rate_date", "_until")).alias("job_posted_date"))
+    out = cur.join(F.broadcast(daily), ["salary_currency", "job_posted_date"], "left")
     usd = F.round(F.col("salary_year_avg") * F.col("rate"), 2).cast("decimal(14,2)")
     return out.select("job_id", "salary_year_avg", "salary_currency", "rate", "rate_date", usd.alias("salary_usd"))
 
