@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from helpers import bag
 from tessera.plans import dictionary, payloads, reports
