@@ -53,7 +53,7 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Licence notices in all documents: ``doc_id, paragraph, family, probability, likeness``."""
+    """Licence notices in all documents: ``doc_id, paragraph, word, family, probability, likeness``."""
     docs = table(spark, root, "documents")
     return licences.find_licences(docs, licences.train_licences(docs))
 
