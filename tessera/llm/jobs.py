@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tessera.llm import clustering, decontamination, grading, html_text, licences, near_duplicates, outliers, packing, secrets, shuffling, token_files, vector_search
 from tessera.llm.tokens import default_tokenizer
-from tessera.llm.vectors import usable, whole_components
+from tessera.llm.vectors import usable, whole_components, within_largest
 from tessera.session import fresh_path, stored
 from tessera.sources.tables import table
 
@@ -127,7 +127,8 @@ def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
     Returns ``vec_id, cluster, distance, cluster_inertia, inertia, centroid_sha256``; the inertias are the squared
     distances summed over the cluster and over all rows.
     """
-    members, centroids = clustering.cluster_vectors(_whole_vectors(spark, root, 256))
+    vectors = _whole_vectors(spark, root, 256).withColumn("vector", within_largest("vector"))
+    members, centroids = clustering.cluster_vectors(vectors)
     members = stored(members, "vector_clusters")
     sums = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
     sums = sums.crossJoin(sums.agg(F.sum("cluster_inertia").alias("inertia")))

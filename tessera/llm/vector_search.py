@@ -25,7 +25,7 @@ GROUP, RINGS, LANES = 8192, 16, 16
 TILE = 2048
 NOTHING = np.iinfo(np.int64).min
 
-_PLACED = "vec_id long, vector array<int>, norm double, pivot int, distance double"
+_PLACED = "vec_id long, vector array<long>, norm double, pivot int, distance double"
 
 
 class Ring(NamedTuple):
@@ -43,7 +43,7 @@ def best_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: i
     Both tables have ``vec_id`` and ``vector`` (whole numbers, see ``vectors.whole_components``); other columns are
     ignored. Rows without id or vector take no part, nor does a row with the query's own id. Ties go to the smaller
     id; a query with fewer than ``k`` candidates has them all. Vectors of different lengths are compared as if the
-    shorter one ended in zeros. Repeated rows are found once each; a repeated query is answered once. Empty tables
+    shorter one ended in zeros, and a product beyond 64 bits counts as the largest number of its sign. Repeated rows are found once each; a repeated query is answered once. Empty tables
     give no rows. The pivots are a fixed number of rows with the smallest id hashes; every row is indexed and the
     result is exact.
     """
@@ -54,7 +54,8 @@ def best_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: i
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     asked = _known(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     index = stored(known.mapInArrow(_placing(centres), _PLACED), "vector_index")
-    edges = index.groupBy("pivot").agg(F.percentile_approx("distance", [i / RINGS for i in range(1, RINGS)], 1000).alias("edges"))
+    # stored, as approximate percentiles may differ when they are computed again, and rows would change their rings
+    edges = stored(index.groupBy("pivot").agg(F.percentile_approx("distance", [i / RINGS for i in range(1, RINGS)], 1000).alias("edges")), "vector_rings")
     ring = F.size(F.filter("edges", lambda e: e < F.col("distance")))
     within = lambda placed: placed.join(F.broadcast(edges), "pivot", "left").withColumn("ring", F.when(F.col("edges").isNull(), 0).otherwise(ring)).drop("edges")
     index = within(index)
@@ -75,14 +76,19 @@ def best_products(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: i
 
 
 def _known(vectors: DataFrame) -> DataFrame:
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<int>"))
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     return typed.filter("vec_id IS NOT NULL AND vector IS NOT NULL")
 
 
+def _rough_products(matrix: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    n = min(matrix.shape[1], centre.shape[1])
+    return matrix[:, :n].astype(np.float64) @ centre[0, :n].astype(np.float64)
+
+
 def _distances(matrix: np.ndarray, centres: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Lengths of the vectors and their distances to all pivots."""
     squares = (matrix.astype(np.float64) ** 2).sum(1)
-    away = [squares + float((c.astype(np.float64) ** 2).sum()) - 2.0 * products(matrix, c)[:, 0] for c in centres]
+    away = [squares + float((c.astype(np.float64) ** 2).sum()) - 2.0 * _rough_products(matrix, c) for c in centres]
     return np.sqrt(squares), np.sqrt(np.maximum(0, np.stack(away, axis=1)))
 
 
@@ -120,9 +126,10 @@ def _grouped(asked: DataFrame, rings: list[Ring]) -> DataFrame:
 
 def _limits(norms: np.ndarray, away: np.ndarray, low: float, high: float, norm: float) -> np.ndarray:
     """What the product of each query with a vector of the ring can be at most; rounding is allowed for."""
-    gap = np.maximum(0, np.maximum(away - high, low - away))
+    rounding = 2e-6 * (2 * norms + norm + away)  # of two distances, each the root of a difference of squares
+    gap = np.maximum(0, np.maximum(away - high, low - away) - rounding)
     squares = norms**2 + norm**2
-    return np.minimum((squares - gap**2) / 2, norms * norm) + 1 + 1e-9 * squares
+    return np.maximum(float(NOTHING), np.minimum((squares - gap**2) / 2, norms * norm) + 1 + 1e-9 * squares)
 
 
 def _reaching(centres: list[np.ndarray], rings: list[Ring]):

@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, functions as F
 
-#: Whole components are held within this bound, so that squared distances and products fit 64 bits.
+#: With components within this bound, squared distances of vectors of a hundred components fit 64 bits.
 LARGEST = 1 << 27
+_MOST = np.iinfo(np.int64).max
 
 
 def usable(vector: str) -> Column:
@@ -19,9 +20,13 @@ def usable(vector: str) -> Column:
 
 
 def whole_components(vector: str, scale: int) -> Column:
-    """``floor(scale * x)`` of every component, as ``array<int>`` within ``LARGEST``."""
-    whole = lambda x: F.floor(x.cast("double") * scale)
-    return F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), whole(x))).cast("int"))
+    """``floor(scale * x)`` of every component, as ``array<long>``."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
+
+
+def within_largest(vector: str) -> Column:
+    """Whole components held within ``LARGEST``, as ``array<int>``."""
+    return F.transform(vector, lambda x: F.greatest(F.lit(-LARGEST), F.least(F.lit(LARGEST), x)).cast("int"))
 
 
 def matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -35,9 +40,22 @@ def matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Inner products of all rows of two matrices of whole numbers; the shorter vectors count as ending in zeros."""
+    """Inner products of all rows of two matrices of whole numbers; the shorter vectors count as ending in zeros.
+
+    A product beyond 64 bits is given as the largest number of its sign.
+    """
     n = min(left.shape[1], right.shape[1])
     left, right = left[:, :n], right[:, :n]
-    if left.size and right.size and float(np.abs(left).max()) * float(np.abs(right).max()) * n >= 2.0**53:
-        return left @ right.T
-    return (left.astype(np.float64) @ right.T.astype(np.float64)).astype(np.int64)
+    near = left.astype(np.float64) @ right.T.astype(np.float64)
+    sizes = [np.abs(m.astype(np.float64)).max(1, initial=0) for m in (left, right)]
+    if not near.size or sizes[0].max() * sizes[1].max() * n < 2.0**53:
+        return near.astype(np.int64)
+    most = np.outer(*sizes) * n
+    rows, columns = (np.flatnonzero((most >= 2.0**53).any(axis)) for axis in (1, 0))
+    exact = np.where(most < 2.0**53, near, 0).astype(np.int64)
+    exact[np.ix_(rows, columns)] = left[rows] @ right[columns].T  # right modulo 2**64
+    doubt = most * 2.0**-40
+    exact = np.where(np.abs(near) - doubt >= 2.0**63, np.where(near > 0, _MOST, -_MOST), exact)
+    for i, j in np.argwhere(np.abs(np.abs(near) - 2.0**63) <= doubt):
+        exact[i, j] = max(-_MOST, min(_MOST, sum(a * b for a, b in zip(left[i].tolist(), right[j].tolist()))))
+    return exact

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import math
+import random
 import re
 from collections import Counter
 
@@ -23,10 +25,10 @@ def found(frame) -> list[tuple]:
     return sorted(map(tuple, frame.select("query_id", "rank", "vec_id", "score").collect()))
 
 
-def expected_products(rows, queries, k=10) -> list[tuple]:
+def expected_products(rows, queries, k=10, most=math.inf) -> list[tuple]:
     out = []
     for q, v in queries:
-        scores = sorted((-sum(a * b for a, b in zip(v, x)), i) for i, x in rows if i != q)[:k]
+        scores = sorted((max(-most, min(most, -sum(a * b for a, b in zip(v, x)))), i) for i, x in rows if i != q)[:k]
         out += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(scores)]
     return sorted(out)
 
@@ -51,6 +53,28 @@ def test_best_products_of_few_rows(spark):
     assert found(best_products(table.limit(0), table)) == found(best_products(table, table.limit(0))) == []
 
 
+def test_best_products_of_very_long_vectors(spark):
+    rng = np.random.default_rng(5)
+    vectors = [(i, rng.normal(0, 0.125, 8).tolist()) for i in range(0, 4000, 10)]
+    vectors += [(i, rng.normal(0, 3e5, 8).tolist()) for i in range(4000, 4500, 10)] + [(5001, [1e9, *[0.25] * 7]), (5002, [-1e9, *[0.25] * 7]), (5003, [3e12] + [0.0] * 7)]
+    root = fresh_path(spark, "long_vectors_test")
+    spark.createDataFrame(vectors, "vec_id long, embedding array<double>").write.parquet(f"{root}/embeddings.parquet")
+    rows = [(i, [math.floor(1024 * x) for x in v]) for i, v in vectors]
+    assert found(jobs.similar_vectors(spark, root)) == expected_products(rows, [r for r in rows if r[0] % 100 == 0], most=(1 << 63) - 1)
+
+
+def test_best_products_hold_whatever_the_rings(spark, monkeypatch):
+    # approximate percentiles that differ at every computation, as they may when rows arrive in another order
+    shift = F.udf(lambda edges: [e + random.SystemRandom().uniform(-60, 60) for e in edges], "array<double>").asNondeterministic()
+    percentiles = F.percentile_approx
+    monkeypatch.setattr(vector_search.F, "percentile_approx", lambda *of: shift(percentiles(*of)))
+    rng = np.random.default_rng(7)
+    centres = rng.integers(-900, 900, (12, 6))
+    rows = [(i, (centres[i % 12] + rng.integers(-90, 90, 6)).tolist()) for i in range(1500)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<int>")
+    assert found(best_products(table, table.filter("vec_id % 10 = 0"), pivots=10)) == expected_products(rows, [r for r in rows if r[0] % 10 == 0])
+
+
 def expected_clusters(rows, clusters, rounds):
     ordered = sorted(rows, key=lambda r: hashlib.sha256(f"2:{r[0]}".encode()).hexdigest())
     centroids = [list(v) for _, v in ordered[:clusters]]
