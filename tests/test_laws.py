@@ -9,6 +9,8 @@ from helpers import bag
 from tessera.operators.relational import latest_per_key
 from tessera.plans import changes, events, governance, layout, loads, postings, staff
 from tessera.plans.common import current_postings
+from tessera.session import fresh_path
+from tessera.sources import files
 from tessera.sources.tables import Tables
 
 
@@ -144,6 +146,15 @@ def test_layout_round_trip_and_pruning(spark, root):
     assert inv.agg(F.sum("rows")).first()[0] == Tables(spark, root).job_postings.count()
 
 
+def test_partitions_that_fit_one_file_are_written_apart(spark):
+    path = fresh_path(spark, "partitions_apart_test")
+    rows = spark.range(26_000).select("id", (F.col("id") % 13).alias("month"), F.hash("id").alias("company"))
+    files.write_partitioned(rows, path, ["month"], ["company"], 1)
+    written = spark.read.parquet(path).groupBy("month").agg(F.count("*").alias("n"), F.collect_set("_metadata.file_name").alias("files")).collect()
+    assert all(r.n == 2000 and len(r.files) == 1 for r in written)
+    assert len({r.files[0].split("-")[1] for r in written}) == 13  # the task's number
+
+
 def test_schema_migration_law(spark, root):
     p = Tables(spark, root).job_postings
     out = layout.postings_schema_migration(spark, root, "1970-01-01 00:00:00")
