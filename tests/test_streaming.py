@@ -10,7 +10,7 @@ from tessera.plans import streams
 from tessera.session import fresh_path
 from tessera.sources.tables import Tables
 from tessera.streaming import operators as so
-from tessera.streaming.runner import TableStream, drain, real_rows
+from tessera.streaming.runner import TableStream, count_sink, drain, real_rows
 
 
 def _split_log(spark, root, parts: int = 4) -> str:
@@ -150,6 +150,13 @@ def test_restarted_join_and_sessions_add_nothing(spark, root, tmp_path):
         assert first == again and first
 
 
+def test_replayed_batch_is_counted_once(spark):
+    sink = fresh_path(spark, "count_sink_test")
+    for batch, rows in ((0, 5), (1, 7), (1, 7), (2, 0)):
+        count_sink(sink)(spark.range(rows), batch)
+    assert sorted(map(tuple, spark.read.schema("batch long, rows long").json(sink).collect())) == [(0, 5), (1, 7), (2, 0)]
+
+
 def test_backpressure_bounds_events_per_batch(spark, root):
     total = Tables(spark, root).candidate_events.count()
     rows = streams.stream_backpressure(spark, root, limit_rows=total // 5).collect()
