@@ -11,6 +11,8 @@ from urllib.parse import quote
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tessera.llm import simple8b
@@ -18,7 +20,7 @@ from tessera.llm.components import connected_components
 from tessera.llm.decontamination import drop_contaminated, find_benchmark_passages
 from tessera.llm.grading import grade_documents, train_grades
 from tessera.llm.html_text import extract_pages, main_text
-from tessera.llm.licences import find_licences, train_licences
+from tessera.llm.licences import FEATURES, find_licences, terms, train_licences
 from tessera.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tessera.llm.outliers import document_quality, drop_outliers
 from tessera.llm.packing import cut_lengths, pack_documents
@@ -284,6 +286,15 @@ def test_licence_notices(spark, docs, empty):
     assert find_licences(docs, model).count() == 0 and find_licences(empty, model).count() == 0
 
 
+def test_licences_are_learned_from_every_passage(spark):
+    # one document; all its paragraphs use words of notices in another sense
+    texts = [f"{prose(i, 12)} the bar is licensed under the county rules {prose(1000 + i, 12)}" for i in range(1, 121)]
+    model = train_licences(spark.createDataFrame([(1, "\n\n".join(texts))], "doc_id long, text string"))
+    passages = spark.createDataFrame([(text,) for text in texts], "text string").withColumn("terms", F.filter(terms(F.col("text")), lambda term: term.isin(model.vocabulary)))
+    ordinary = model.classifier.transform(HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(passages))
+    assert ordinary.filter(F.get(vector_to_array("probability"), F.lit(0)) > 0.9).count() == len(texts)
+
+
 def test_licence_notices_in_other_words(spark):
     notices = {
         "lgpl-2.1": "This library is distributed under the GNU Lesser General Public License, version 2.1 or later.",
